@@ -57,6 +57,13 @@ def all_order_lines(prior: DataFrame, train: DataFrame, source: bool = False) ->
     return typed(prior, "prior").unionByName(typed(train, "train"))
 
 
+def order_lines(lines: DataFrame, source: str) -> DataFrame:
+    """One raw line table in the staged line layout, tagged with ``source``."""
+    return lines.select(F.lit(source).alias("source"), "order_id", "product_id",
+                        "add_to_cart_order", F.col("reordered").cast("boolean").alias("reordered"),
+                        F.col("reordered").alias("reordered_raw"))
+
+
 def time_pairs(orders: DataFrame) -> DataFrame:
     """Distinct (hour, weekday) pairs, NULL and out-of-range values included, sorted."""
     return (orders.select(HOUR, DOW).distinct()
@@ -243,10 +250,12 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 class Star:
     """The four star tables (and the staged orders) built lazily from raw tables."""
 
-    def __init__(self, raw, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+    def __init__(self, raw, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 orders_staged: bool = False, tables: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.max_broadcast_rows = max_broadcast_rows
-        self._cache: dict[str, DataFrame] = {}
+        self.orders_staged = orders_staged
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def _get(self, name, build):
         if name not in self._cache:
@@ -255,7 +264,8 @@ class Star:
 
     @property
     def staged_orders(self) -> DataFrame:
-        return self._get("staged_orders", lambda: stage_orders(self.raw["shop_orders"]))
+        return self._get("staged_orders", lambda: self.raw["shop_orders"] if self.orders_staged
+                         else stage_orders(self.raw["shop_orders"]))
 
     @property
     def lines(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as Q
 from ..operators.star import Star
 from ..sources.schemas import RAW_TABLES, STAR_TABLES
-from .context import open_star
+from .context import derived_star, open_star
 
 
 def _union(frames):
@@ -110,28 +110,28 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs in every column of every raw table, one pass per table."""
-    star = open_star(spark, source_dir)
+    star = derived_star(spark, source_dir)
     return _union([Q.null_counts(star.raw[t], t) for t in RAW_TABLES])
 
 
 def blank_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose name is NULL, empty or only spaces."""
-    return Q.blank_names(open_star(spark, source_dir).raw["products"])
+    return Q.blank_names(derived_star(spark, source_dir).raw["products"])
 
 
 def invalid_order_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with a non-NULL hour outside 0-23."""
-    return Q.out_of_range(open_star(spark, source_dir).staged_orders, "order_hour_of_day", 0, 23)
+    return Q.out_of_range(derived_star(spark, source_dir).staged_orders, "order_hour_of_day", 0, 23)
 
 
 def invalid_order_weekdays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with a non-NULL weekday outside 0-6."""
-    return Q.out_of_range(open_star(spark, source_dir).staged_orders, "order_dow", 0, 6)
+    return Q.out_of_range(derived_star(spark, source_dir).staged_orders, "order_dow", 0, 6)
 
 
 def duplicate_basket_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """(order, product) pairs listed more than once in the prior lines."""
-    return Q.duplicate_keys(open_star(spark, source_dir).raw["order_products_prior"],
+    return Q.duplicate_keys(derived_star(spark, source_dir).raw["order_products_prior"],
                             ["order_id", "product_id"], "line_count")
 
 
@@ -143,7 +143,7 @@ def duplicate_order_time_rows(spark: SparkSession, source_dir: str) -> DataFrame
 
 def orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product rows whose aisle or department does not exist."""
-    raw = open_star(spark, source_dir).raw
+    raw = derived_star(spark, source_dir).raw
     return Q.orphan_products(raw["products"], raw["aisles"], raw["departments"])
 
 

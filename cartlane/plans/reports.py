@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import DAY_PART_NAMES, FREQUENCY_SEGMENTS
 from ..operators.cube import Cube
+from ..session import warehouse_root
+from ..sources.store import TableStore
 from .context import open_cube
 
 CUBE_SUMMARY_ATTRIBUTES = ["frequency_category", "reorder_category",
@@ -175,3 +177,36 @@ def department_reorder_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 def cube_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members of every cube attribute."""
     return cube_members_report(open_cube(spark, source_dir))
+
+
+def cube_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored aggregates for every combination of four cube attributes."""
+    store = TableStore(spark, warehouse_root(spark, source_dir, "cube"))
+    store.publish("cube_summaries", cube_summary_report(open_cube(spark, source_dir)))
+    return store.read("cube_summaries")
+
+
+#: The stored reports of the reporting job.
+REFRESHED_REPORTS = {
+    "lines_by_frequency": lines_by_frequency_report,
+    "department_by_daypart_loyal": department_by_daypart_report,
+    "top_aisle_slots": top_aisle_slots_report,
+    "slot_by_frequency": slot_by_frequency_report,
+    "avg_basket_by_loyalty": avg_basket_by_loyalty_report,
+}
+
+
+def refresh_reports(cube: Cube, store: TableStore) -> dict[str, int]:
+    """Recompute the stored reports over ``cube`` and replace them together."""
+    pending = [store.stage(f"reports/{name}", build(cube))
+               for name, build in REFRESHED_REPORTS.items()]
+    store.commit(*pending)
+    return {p.name.split("/", 1)[1]: p.row_count for p in pending}
+
+
+def cube_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After a warehouse build, recompute and store the five reports; rows per report."""
+    from . import warehouse
+    store = warehouse.ensure_warehouse(spark, source_dir)
+    counts = refresh_reports(Cube(warehouse.published_star(spark, store)), store)
+    return spark.createDataFrame(list(counts.items()), "report_name string, row_count bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import star as S
-from .context import open_star
+from .context import derived_star, open_star
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,12 +39,12 @@ def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every known gap between a customer's consecutive orders."""
-    return S.order_gaps(open_star(spark, source_dir).staged_orders)
+    return S.order_gaps(derived_star(spark, source_dir).staged_orders)
 
 
 def user_orders(spark: SparkSession, source_dir: str, user_id: int = 14433) -> DataFrame:
     """All staged orders of one customer (spot check)."""
-    return S.user_orders(open_star(spark, source_dir).staged_orders, user_id)
+    return S.user_orders(derived_star(spark, source_dir).staged_orders, user_id)
 
 
 def user_fact_lines(spark: SparkSession, source_dir: str, user_id: int = 14433) -> DataFrame:
@@ -54,7 +54,7 @@ def user_fact_lines(spark: SparkSession, source_dir: str, user_id: int = 14433)
 
 def time_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (hour, weekday) pairs of the raw orders, sorted NULL first."""
-    return S.time_pairs(open_star(spark, source_dir).raw["shop_orders"])
+    return S.time_pairs(derived_star(spark, source_dir).raw["shop_orders"])
 
 
 def user_reorder_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,17 +64,17 @@ def user_reorder_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_gap_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, exact mean, minimum and maximum of each customer's known gaps."""
-    return S.user_gap_stats(open_star(spark, source_dir).staged_orders)
+    return S.user_gap_stats(derived_star(spark, source_dir).staged_orders)
 
 
 def all_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prior and train lines stacked, every row kept."""
-    return open_star(spark, source_dir).lines
+    return derived_star(spark, source_dir).lines
 
 
 def first_orders_by_id(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` staged orders by order id."""
-    return S.first_by(open_star(spark, source_dir).staged_orders, ["order_id"], n)
+    return S.first_by(derived_star(spark, source_dir).staged_orders, ["order_id"], n)
 
 
 def least_frequent_users(spark: SparkSession, source_dir: str, n: int = 1000) -> DataFrame:
@@ -84,4 +84,4 @@ def least_frequent_users(spark: SparkSession, source_dir: str, n: int = 1000) ->
 
 def preview_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the raw orders, as stored."""
-    return S.preview(open_star(spark, source_dir).raw["shop_orders"], n)
+    return S.preview(derived_star(spark, source_dir).raw["shop_orders"], n)

@@ -11,52 +11,81 @@ until an operator removes them.
 Layout::
 
     <root>/<table>/data/<version>/part-*.parquet
-    <root>/<table>/_commits/<version>/part-*.json   (one record per commit)
+    <root>/_log/<version>-<table>/part-*.json   (one record per commit)
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_COMMIT_SCHEMA = "version string, kind string, batch string, path string, row_count bigint"
+_COMMIT_SCHEMA = ("version string, table_name string, kind string, batch string, "
+                  "path string, row_count bigint")
 
 
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+@dataclass(frozen=True)
+class Pending:
+    """A written but not yet committed table version."""
+    name: str
+    version: str
+    path: str
+    row_count: int
+
+
 class TableStore:
-    """Versioned tables below ``root``."""
+    """Versioned tables below ``root``.
+
+    Commit records of all tables live in one log folder, so the state of the
+    whole store is read with a single small job and then kept in memory
+    (this instance adds its own commits to it).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list[dict] | None = None
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _read_log(self) -> list[dict]:
+        if self._log is None:
+            try:
+                df = (self.spark.read.schema(_COMMIT_SCHEMA)
+                      .option("recursiveFileLookup", "true").json(f"{self.root}/_log"))
+                self._log = [r.asDict() for r in df.collect()]
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    self._log = []
+                else:
+                    raise
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another process has committed."""
+        self._log = None
+
     def commits(self, name: str) -> list[dict]:
-        """Committed records of a table, oldest first (a handful of small rows)."""
-        path = f"{self._table(name)}/_commits"
-        try:
-            df = (self.spark.read.schema(_COMMIT_SCHEMA)
-                  .option("recursiveFileLookup", "true").json(path))
-            rows = df.orderBy("version").collect()
-        except Exception as exc:  # missing folder: no commits yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [r.asDict() for r in rows]
+        """Committed records of one table, oldest first."""
+        return sorted((c for c in self._read_log() if c["table_name"] == name),
+                      key=lambda c: c["version"])
 
     def _commit(self, name: str, version: str, kind: str, batch: str | None,
                 path: str, row_count: int) -> None:
-        record = self.spark.createDataFrame(
-            [(version, kind, batch, path, row_count)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self._table(name)}/_commits/{version}")
+        record = (version, name, kind, batch, path, row_count)
+        safe = name.replace("/", "__")
+        (self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.root}/_log/{version}-{safe}"))
+        log = self._read_log()
+        log.append(dict(zip(["version", "table_name", "kind", "batch", "path", "row_count"],
+                            record)))
 
     def _write(self, name: str, df: DataFrame, partition_by=None) -> tuple[str, str, int]:
         version = _new_version()
@@ -74,6 +103,23 @@ class TableStore:
         self._commit(name, version, "replace", None, path, rows)
         return rows
 
+    def stage(self, name: str, df: DataFrame, partition_by=None) -> "Pending":
+        """Write ``df`` as a new version without making it visible.
+
+        Readers keep seeing the previous version until :meth:`commit`; an
+        uncommitted version is never read.
+        """
+        version, path, rows = self._write(name, df, partition_by)
+        return Pending(name, version, path, rows)
+
+    def read_pending(self, pending: "Pending") -> DataFrame:
+        return self.spark.read.parquet(pending.path)
+
+    def commit(self, *pending: "Pending") -> None:
+        """Make staged versions visible, in the given order."""
+        for p in pending:
+            self._commit(p.name, p.version, "replace", None, p.path, p.row_count)
+
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
         """Append ``df`` as batch ``batch`` unless that batch is already committed.
 
