@@ -11,6 +11,9 @@ from __future__ import annotations
 from importlib import resources
 
 _STAR = "star.sql"
+#: Queries that continue the star with the sampled-basket expressions.
+_SAMPLED = {"sample_baskets", "popular_items", "basket_item_sets", "basket_shape"}
+_PARTS = {"star.sql", "sampled_orders.sql"}
 
 
 def _read(name: str) -> str:
@@ -21,12 +24,13 @@ def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir()
-                  if p.name.endswith(".sql") and p.name != _STAR)
+                  if p.name.endswith(".sql") and p.name not in _PARTS)
 
 
 def reference_sql(name: str) -> str:
     """Complete SQL text for query ``name``."""
     body = _read(f"{name}.sql")
-    if body.lstrip().upper().startswith("WITH") or "-- standalone" in body:
-        return body
-    return _read(_STAR) + "\n" + body
+    prefix = _read(_STAR)
+    if name in _SAMPLED:
+        prefix += _read("sampled_orders.sql")
+    return prefix + "\n" + body
