@@ -23,11 +23,12 @@ def test_fact_build_shuffles_lines_once_and_prunes_columns(spark):
     star = derived_star(spark, data_dir("sf0.001"))
     plan = _plan(star.fact_orders)
     assert "CartesianProduct" not in plan
-    star.fact_orders._jdf.queryExecution().executedPlan()
     formatted = star.fact_orders._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
-    assert "ReadSchema: struct<order_id:bigint,user_id:bigint,order_number:int,order_dow:int," \
-           "order_hour_of_day:int,days_since_prior_order:int>" in formatted
+    # The time pairs read two columns; the lines read their four.
+    assert "ReadSchema: struct<order_dow:int,order_hour_of_day:int>" in formatted
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint,add_to_cart_order:int," \
+           "reordered:int>" in formatted
 
 
 def test_spot_check_filter_reaches_the_scan(spark):
