@@ -79,13 +79,20 @@ class TableStore:
 
     def _commit(self, name: str, version: str, kind: str, batch: str | None,
                 path: str, row_count: int) -> None:
-        record = (version, name, kind, batch, path, row_count)
-        safe = name.replace("/", "__")
-        (self.spark.createDataFrame([record], _COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_log/{version}-{safe}"))
+        self._commit_many([(version, name, kind, batch, path, row_count)])
+
+    def _commit_many(self, records: list[tuple]) -> None:
+        """Write the records as one log file: they become visible together."""
+        if not records:
+            return
+        first = records[0]
+        safe = first[1].replace("/", "__")
+        (self.spark.createDataFrame(records, _COMMIT_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.root}/_log/{first[0]}-{safe}"))
         log = self._read_log()
-        log.append(dict(zip(["version", "table_name", "kind", "batch", "path", "row_count"],
-                            record)))
+        for record in records:
+            log.append(dict(zip(["version", "table_name", "kind", "batch", "path", "row_count"],
+                                record)))
 
     def _write(self, name: str, df: DataFrame, partition_by=None) -> tuple[str, str, int]:
         version = _new_version()
@@ -116,9 +123,9 @@ class TableStore:
         return self.spark.read.parquet(pending.path)
 
     def commit(self, *pending: "Pending") -> None:
-        """Make staged versions visible, in the given order."""
-        for p in pending:
-            self._commit(p.name, p.version, "replace", None, p.path, p.row_count)
+        """Make staged versions visible, all at once (one log record file)."""
+        self._commit_many([(p.version, p.name, "replace", None, p.path, p.row_count)
+                           for p in pending])
 
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
         """Append ``df`` as batch ``batch`` unless that batch is already committed.
