@@ -166,15 +166,36 @@ class Cube:
                 .agg(*[measure(m) for m in measures], level.alias("level"))
                 .select("level", *levels, *measures))
 
-    def summarize(self, attrs: list[str], measures=("line_count", "order_count")) -> DataFrame:
-        """Aggregates for every subset of ``attrs`` (``CUBE``), computed per row.
+    def summarize(self, attrs: list[str]) -> DataFrame:
+        """Line and distinct-order counts for every subset of ``attrs`` (a CUBE).
 
         ``grouped`` names the subset's attributes, comma separated in the given
-        order ('' for the grand total). Distinct counts are computed for each
-        grouping, never summed from finer ones.
+        order ('' for the grand total); attributes outside it are NULL.
+
+        Distinct orders are never summed from finer groups. Customer and time
+        attributes are fixed per order, so the lines are first reduced to one
+        row per (order, attribute values): within any grouping that keeps the
+        same line-level attributes, each such row is a different order and
+        counting rows counts distinct orders. One reduction is made per subset
+        of the line-level (product) attributes, instead of expanding every
+        line once per grouping set with a distinct aggregate.
         """
+        line_level = [a for a in attrs if ATTRIBUTES[a] == "dim_product"]
+        order_level = [a for a in attrs if a not in line_level]
         names = [F.when(F.grouping(a) == 0, F.lit(a)) for a in attrs]
-        grouped = F.concat_ws(",", *names)
-        return (self.lines.cube(*attrs)
-                .agg(grouped.alias("grouped"), *[measure(m) for m in measures])
-                .select("grouped", *attrs, *measures))
+        parts = []
+        for mask in range(1 << len(line_level)):
+            kept = [a for i, a in enumerate(line_level) if mask >> i & 1]
+            reduced = self.lines.groupBy(*order_level, *kept, "order_id").agg(
+                F.count(F.lit(1)).alias("__lines"))
+            sets = [[a for a in attrs if a in kept or (a in order_level and sub >> order_level.index(a) & 1)]
+                    for sub in range(1 << len(order_level))]
+            grouped = reduced.groupingSets(sets, *order_level, *kept).agg(
+                F.concat_ws(",", *[n for a, n in zip(attrs, names) if a in order_level + kept])
+                .alias("grouped"),
+                F.sum("__lines").cast("long").alias("line_count"),
+                F.count(F.lit(1)).alias("order_count"))
+            parts.append(grouped.select(
+                "grouped", *[F.col(a) if a in order_level + kept else F.lit(None).cast("string").alias(a)
+                             for a in attrs], "line_count", "order_count"))
+        return reduce(lambda a, b: a.unionByName(b), parts)

@@ -79,7 +79,7 @@ def product_hierarchy_report(cube: Cube) -> DataFrame:
 
 def cube_summary_report(cube: Cube, attrs: list[str] | None = None) -> DataFrame:
     """Line and order counts for every subset of the summary attributes."""
-    return cube.summarize(attrs or CUBE_SUMMARY_ATTRIBUTES, ["line_count", "order_count"])
+    return cube.summarize(attrs or CUBE_SUMMARY_ATTRIBUTES)
 
 
 def segment_matrix_report(cube: Cube) -> DataFrame:
