@@ -69,6 +69,46 @@ class Cube:
     def dimension(self, name: str) -> DataFrame:
         return self.dim_time if name == "dim_time" else getattr(self.star, name)
 
+    @property
+    def product_time_lines(self) -> DataFrame:
+        """Fact lines joined to their time and product rows (user not yet checked)."""
+        if getattr(self, "_pt_lines", None) is None:
+            fact = self.star.fact_orders
+            times = broadcast_if_small(self.dim_time, self.max_broadcast_rows)
+            self._pt_lines = join_dimension(fact.join(times, "time_id"), self.star.dim_product,
+                                            "product_id", "inner", self.max_broadcast_rows,
+                                            self.hot_share)
+        return self._pt_lines
+
+    def cells(self, by: list[str], measures=("line_count",), **members) -> DataFrame:
+        """Additive measures grouped by attributes, aggregated before the user join.
+
+        Lines are first reduced to one row per (user, non-user attributes), or
+        per (user, attributes, order) when ``order_count`` is asked for, with
+        map-side partial aggregation; only those rows meet the customer
+        dimension. Customer attributes are fixed per user and order, so the
+        final sums equal the counts over the joined lines, and counting
+        (order)-grain rows counts distinct orders.
+        """
+        user_attrs = {a for a in list(by) + list(members) if ATTRIBUTES[a] == "dim_user"}
+        other = [a for a in by if a not in user_attrs]
+        lines = self.product_time_lines
+        for attr, member in members.items():
+            if attr not in user_attrs:
+                lines = lines.where(F.col(attr) == member)
+        grain = ["user_id", *other] + (["order_id"] if "order_count" in measures else [])
+        partial = lines.groupBy(*grain).agg(
+            F.count(F.lit(1)).alias("__n"), F.count_if(F.col("reordered")).alias("__r"))
+        users = self.star.dim_user.select("user_id", *sorted(user_attrs))
+        for attr, member in members.items():
+            if attr in user_attrs:
+                users = users.where(F.col(attr) == member)
+        joined = partial.join(users, "user_id")
+        out = {"line_count": F.sum("__n").cast("long"),
+               "reordered_lines": F.sum("__r").cast("long"),
+               "order_count": F.count(F.lit(1))}
+        return joined.groupBy(*by).agg(*[out[m].alias(m) for m in measures])
+
     @property
     def lines(self) -> DataFrame:
         """Cube lines joined to all three dimensions.
@@ -78,13 +118,7 @@ class Cube:
         bounded by one customer's orders.
         """
         if self._lines is None:
-            fact = self.star.fact_orders
-            times = broadcast_if_small(self.dim_time, self.max_broadcast_rows)
-            with_time = fact.join(times, "time_id")
-            with_product = join_dimension(with_time, self.star.dim_product,
-                                          "product_id", "inner", self.max_broadcast_rows,
-                                          self.hot_share)
-            self._lines = with_product.join(self.star.dim_user, "user_id")
+            self._lines = self.product_time_lines.join(self.star.dim_user, "user_id")
         return self._lines
 
     # -- operators --------------------------------------------------------
@@ -100,11 +134,11 @@ class Cube:
             df = df.where(F.col(attr) == member)
         return df
 
-    def aggregate(self, by: list[str], measures=("line_count",), lines: DataFrame | None = None,
-                  **members) -> DataFrame:
+    def aggregate(self, by: list[str], measures=("line_count",), **members) -> DataFrame:
         """Measures grouped by attributes over the (optionally sliced) cube lines."""
-        df = self.slice(lines, **members)
-        return df.groupBy(*by).agg(*[measure(m) for m in measures])
+        if all(m in ("line_count", "reordered_lines", "order_count") for m in measures):
+            return self.cells(by, measures, **members)
+        return self.slice(None, **members).groupBy(*by).agg(*[measure(m) for m in measures])
 
     def by_members(self, attr: str, measures=("line_count",), **members) -> DataFrame:
         """One row per member of ``attr`` (empty members kept, measures NULL)."""
@@ -122,10 +156,10 @@ class Cube:
         """
         if column_values is None:
             column_values = [r[0] for r in self.members(column).orderBy(column).collect()]
-        df = self.slice(None, **members)
-        m = MEASURES[measure_name]()
+        base = self.aggregate([rows, column], [measure_name], **members)
         # An absent (row, column) combination comes out of the pivot as NULL.
-        cells = df.groupBy(rows).pivot(column, list(column_values)).agg(m)
+        cells = (base.groupBy(rows).pivot(column, list(column_values))
+                 .agg(F.sum(measure_name).cast("long")))
         if keep_empty:
             cells = self.members(rows).join(cells, rows, "left")
         return cells
@@ -137,20 +171,18 @@ class Cube:
         Ties are broken by the attributes ascending. Every attribute must be a
         non-NULL member.
         """
-        df = self.slice(None, **members)
+        cells = self.aggregate(attrs, [measure_name], **members)
         for a in attrs:
-            df = df.where(F.col(a).isNotNull())
-        cells = df.groupBy(*attrs).agg(measure(measure_name))
+            cells = cells.where(F.col(a).isNotNull())
         order = Window.orderBy(F.desc(measure_name), *[F.asc(a) for a in attrs])
         return cells.withColumn("position", F.row_number().over(order).cast("long"))
 
     def top(self, attrs: list[str], n: int = 10, measure_name: str = "line_count",
             **members) -> DataFrame:
         """The first ``n`` non-empty tuples by the measure descending, ties by attrs."""
-        df = self.slice(None, **members)
+        cells = self.aggregate(attrs, [measure_name], **members)
         for a in attrs:
-            df = df.where(F.col(a).isNotNull())
-        cells = df.groupBy(*attrs).agg(measure(measure_name))
+            cells = cells.where(F.col(a).isNotNull())
         return cells.orderBy(F.desc(measure_name), *[F.asc(a) for a in attrs]).limit(n)
 
     def drill(self, levels: list[str], measures=("line_count",)) -> DataFrame:
@@ -162,8 +194,9 @@ class Cube:
         """
         level = reduce(lambda acc, a: acc + (1 - F.grouping(a)), levels[1:],
                        1 - F.grouping(levels[0])).cast("int")
-        return (self.lines.rollup(*levels)
-                .agg(*[measure(m) for m in measures], level.alias("level"))
+        finest = self.cells(levels, measures)
+        return (finest.rollup(*levels)
+                .agg(*[F.sum(m).cast("long").alias(m) for m in measures], level.alias("level"))
                 .select("level", *levels, *measures))
 
     def summarize(self, attrs: list[str]) -> DataFrame:

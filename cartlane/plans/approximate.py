@@ -12,9 +12,17 @@ from .context import open_cube, open_star
 
 
 def approx_distinct_users_by_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers per aisle member (HyperLogLog++, 1% rsd)."""
-    lines = open_cube(spark, source_dir).lines.where(F.col("aisle").isNotNull())
-    return K.approx_distinct(lines, ["aisle"], "user_id", "users_estimate")
+    """Estimated distinct customers per aisle member (HyperLogLog++, 1% rsd).
+
+    Lines are reduced map-side to (user, aisle) pairs before they meet the
+    customer dimension, and only one small sketch per aisle and partition
+    reaches the final aggregate.
+    """
+    cube = open_cube(spark, source_dir)
+    pairs = (cube.product_time_lines.where(F.col("aisle").isNotNull())
+             .groupBy("user_id", "aisle").agg()
+             .join(cube.star.dim_user.select("user_id"), "user_id", "left_semi"))
+    return K.approx_distinct(pairs, ["aisle"], "user_id", "users_estimate")
 
 
 def approx_top_products(spark: SparkSession, source_dir: str, min_share: float = 0.01

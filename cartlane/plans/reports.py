@@ -43,10 +43,12 @@ def top_aisle_slots_report(cube: Cube, n: int = 10) -> DataFrame:
     ranking per segment.
     """
     keys = ["aisle", "time_slot_label"]
-    lines = cube.lines.where(F.col("aisle").isNotNull() & F.col("time_slot_label").isNotNull())
-    cells = lines.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("line_count"),
-        *[F.count_if(F.col("frequency_category") == s).alias(s) for s in FREQUENCY_SEGMENTS])
+    split = cube.cells([*keys, "frequency_category"], ["line_count"]).where(
+        F.col("aisle").isNotNull() & F.col("time_slot_label").isNotNull())
+    cells = split.groupBy(*keys).agg(
+        F.sum("line_count").cast("long").alias("line_count"),
+        *[F.sum(F.when(F.col("frequency_category") == s, F.col("line_count")))
+          .cast("long").alias(s) for s in FREQUENCY_SEGMENTS])
     top = cells.orderBy(F.desc("line_count"), *keys).limit(n)
     return top.select(*keys, "line_count",
                       *[F.nullif(F.col(s), F.lit(0)).alias(s) for s in FREQUENCY_SEGMENTS])
@@ -86,7 +88,7 @@ def segment_matrix_report(cube: Cube) -> DataFrame:
     """Customers and lines for each (frequency, reorder) segment pair held by a customer."""
     keys = ["frequency_category", "reorder_category"]
     users = cube.star.dim_user.groupBy(*keys).agg(F.count(F.lit(1)).alias("users"))
-    lines = cube.lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("line_count"))
+    lines = cube.cells(keys, ["line_count"])
     joined = users.join(lines, [users[k].eqNullSafe(lines[k]) for k in keys], "left")
     return joined.select(*[users[k] for k in keys], "users",
                          F.coalesce(lines["line_count"], F.lit(0)).alias("line_count"))
@@ -94,8 +96,7 @@ def segment_matrix_report(cube: Cube) -> DataFrame:
 
 def weekday_hour_report(cube: Cube) -> DataFrame:
     """Lines and distinct orders per (weekday, hour) with at least one cube line."""
-    return cube.lines.groupBy("order_dow", "order_hour_of_day").agg(
-        F.count(F.lit(1)).alias("line_count"), F.count_distinct("order_id").alias("order_count"))
+    return cube.cells(["order_dow", "order_hour_of_day"], ["line_count", "order_count"])
 
 
 def department_reorder_report(cube: Cube) -> DataFrame:
@@ -210,3 +211,34 @@ def cube_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store = warehouse.ensure_warehouse(spark, source_dir)
     counts = refresh_reports(Cube(warehouse.published_star(spark, store)), store)
     return spark.createDataFrame(list(counts.items()), "report_name string, row_count bigint")
+
+
+def reorder_curve(cube: Cube, column: str) -> DataFrame:
+    """Lines, reordered lines and reorder share per value of a fact column.
+
+    Cube lines are reduced per (user, value) before the customer check, so
+    only those partial counts meet the customer dimension.
+    """
+    partial = cube.product_time_lines.groupBy("user_id", column).agg(
+        F.count(F.lit(1)).alias("__n"), F.count_if(F.col("reordered")).alias("__r"))
+    kept = partial.join(cube.star.dim_user.select("user_id"), "user_id", "left_semi")
+    return kept.groupBy(column).agg(
+        F.sum("__n").cast("long").alias("line_count"),
+        F.sum("__r").cast("long").alias("reordered_lines"),
+        (F.sum("__r") / F.sum("__n")).cast("double").alias("reorder_rate"))
+
+
+def reorder_rate_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of cube lines that are reorders, by days since the customer's previous order.
+
+    Shows whether customers who come back sooner buy more of the same.
+    """
+    return reorder_curve(open_cube(spark, source_dir), "days_since_prior_order")
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of cube lines that are reorders, by position in the basket.
+
+    Shows whether familiar products go into the cart first.
+    """
+    return reorder_curve(open_cube(spark, source_dir), "add_to_cart_order")

@@ -372,3 +372,25 @@ def dim_user_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     batch_stats = user_stats(later_orders, fact.where(~F.col("__prior")).drop("__prior"))
     upsert_dim_user(store, "train_and_test", batch_stats)
     return store.read("dim_user").select(DIM_USER_COLUMNS)
+
+
+def register_tables(spark: SparkSession, store: TableStore, database: str = "cartlane",
+                    tables=STAR_TABLES) -> list[str]:
+    """Expose committed tables in the session catalog as ``<database>.<table>``.
+
+    Each entry is an external Parquet table over the committed version, so
+    ``spark.sql("SELECT ... FROM cartlane.fact_orders")`` reads the published
+    star. Re-registering points the names at the latest versions; removing a
+    catalog entry never removes files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = []
+    for table in tables:
+        paths = store.paths(table)
+        if len(paths) != 1:
+            continue
+        qualified = f"`{database}`.`{table.replace('/', '_')}`"
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(qualified.replace("`", ""), path=paths[0], source="parquet")
+        names.append(qualified.replace("`", ""))
+    return names

@@ -122,3 +122,12 @@ def test_dim_user_upsert_is_idempotent(spark):
     b = warehouse.dim_user_upsert(spark, src)
     assert_same(b, reference_sql("build_dim_user"), src)
     assert b.where(F.col("user_id").isNull()).count() == 0
+
+
+def test_published_star_is_queryable_by_name(spark):
+    src = data_dir("sf0.001")
+    store = warehouse.ensure_warehouse(spark, src)
+    names = warehouse.register_tables(spark, store, "shop_star")
+    assert "shop_star.fact_orders" in names
+    got = spark.sql("SELECT count(*) AS n FROM shop_star.fact_orders").first().n
+    assert got == store.read("fact_orders").count()
