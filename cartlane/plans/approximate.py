@@ -20,7 +20,7 @@ def approx_distinct_users_by_aisle(spark: SparkSession, source_dir: str) -> Data
     """
     cube = open_cube(spark, source_dir)
     pairs = (cube.product_time_lines.where(F.col("aisle").isNotNull())
-             .groupBy("user_id", "aisle").agg()
+             .select("user_id", "aisle").distinct()
              .join(cube.star.dim_user.select("user_id"), "user_id", "left_semi"))
     return K.approx_distinct(pairs, ["aisle"], "user_id", "users_estimate")
 
