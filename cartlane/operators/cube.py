@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import time_slot_label
-from .joins import DEFAULT_BROADCAST_ROWS, HOT_KEY_SHARE, broadcast_if_small, join_dimension
+from .joins import (
+    DEFAULT_BROADCAST_ROWS,
+    HOT_KEY_SHARE,
+    broadcast_if_small,
+    fits_broadcast,
+    join_dimension,
+)
 
 #: Attribute -> dimension it belongs to.
 ATTRIBUTES = {
@@ -74,22 +80,33 @@ class Cube:
         """Fact lines joined to their time and product rows (user not yet checked)."""
         if getattr(self, "_pt_lines", None) is None:
             fact = self.star.fact_orders
-            times = broadcast_if_small(self.dim_time, self.max_broadcast_rows)
+            counts = getattr(self.star, "row_counts", {})
+            times = broadcast_if_small(self.dim_time, self.max_broadcast_rows,
+                                       counts.get("dim_time"))
             self._pt_lines = join_dimension(fact.join(times, "time_id"), self.star.dim_product,
                                             "product_id", "inner", self.max_broadcast_rows,
-                                            self.hot_share)
+                                            self.hot_share, counts.get("dim_product"))
         return self._pt_lines
 
+    def users_fit_broadcast(self) -> bool:
+        counts = getattr(self.star, "row_counts", {})
+        return fits_broadcast(self.star.dim_user, self.max_broadcast_rows, counts.get("dim_user"))
+
     def cells(self, by: list[str], measures=("line_count",), **members) -> DataFrame:
-        """Additive measures grouped by attributes, aggregated before the user join.
-
-        Lines are first reduced to one row per (user, non-user attributes), or
-        per (user, attributes, order) when ``order_count`` is asked for, with
-        map-side partial aggregation; only those rows meet the customer
-        dimension. Customer attributes are fixed per user and order, so the
-        final sums equal the counts over the joined lines, and counting
-        (order)-grain rows counts distinct orders.
+        """Additive measures (and distinct orders) grouped by attributes.
+
+        When the customer dimension fits a broadcast (checked by row count),
+        lines are joined to it without a shuffle and aggregated once. When it
+        does not, the lines are first reduced to one row per (user, non-user
+        attributes), or per (user, attributes, order) when ``order_count`` is
+        asked for, with map-side partial aggregation, and only those rows
+        meet the customer dimension. Customer attributes are fixed per user
+        and order, so the final sums equal the counts over the joined lines,
+        and counting order-grain rows counts distinct orders.
         """
+        if self.users_fit_broadcast():
+            lines = self.slice(None, **members)
+            return lines.groupBy(*by).agg(*[measure(m) for m in measures])
         user_attrs = {a for a in list(by) + list(members) if ATTRIBUTES[a] == "dim_user"}
         other = [a for a in by if a not in user_attrs]
         lines = self.product_time_lines
@@ -118,7 +135,10 @@ class Cube:
         bounded by one customer's orders.
         """
         if self._lines is None:
-            self._lines = self.product_time_lines.join(self.star.dim_user, "user_id")
+            users = self.star.dim_user
+            if self.users_fit_broadcast():
+                users = F.broadcast(users)
+            self._lines = self.product_time_lines.join(users, "user_id")
         return self._lines
 
     # -- operators --------------------------------------------------------

@@ -20,14 +20,22 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_SHARE = 0.002
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                   known_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    ``known_rows`` is an exact count recorded when the table was written;
+    without it the rows are counted (never estimated).
+    """
+    if known_rows is not None:
+        return known_rows <= max_rows
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       known_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, known_rows) else df
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
@@ -44,7 +52,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                   hot_share: float = HOT_KEY_SHARE, dim_rows: int | None = None) -> DataFrame:
     """Join a large ``fact`` to a dimension keyed by ``key`` (unique in ``dim``).
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A dimension
@@ -52,7 +60,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     shuffle, except for the fact's hot keys: their dimension rows (at most
     ``1 / hot_share``) are broadcast and their fact rows never shuffle.
     """
-    if fits_broadcast(dim, max_broadcast_rows):
+    if fits_broadcast(dim, max_broadcast_rows, dim_rows):
         return fact.join(F.broadcast(dim), key, how)
     hot = F.broadcast(hot_keys(fact, key, hot_share))
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))

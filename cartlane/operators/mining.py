@@ -40,7 +40,7 @@ def _dec(c: Column | int) -> Column:
 
 def basket_lines(fact: DataFrame, dim_product: DataFrame, item: str = "product_name",
                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                 hot_share: float = HOT_KEY_SHARE, product_rows: int | None = None) -> DataFrame:
     """``(order_id, item)`` for every fact line whose product has a catalogue row.
 
     Items are compared exactly, so equal names of different products are one
@@ -48,7 +48,7 @@ def basket_lines(fact: DataFrame, dim_product: DataFrame, item: str = "product_n
     """
     products = dim_product.select("product_id", F.col(item).alias("__item"))
     joined = join_dimension(fact.select("order_id", "product_id"), products, "product_id",
-                            "inner", max_broadcast_rows, hot_share)
+                            "inner", max_broadcast_rows, hot_share, product_rows)
     return joined.select("order_id", F.col("__item").alias(item))
 
 

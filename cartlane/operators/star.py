@@ -98,13 +98,15 @@ def order_time_map(staged_orders: DataFrame, dim_time_df: DataFrame,
 
 
 def orders_with_time(staged_orders: DataFrame, dim_time_df: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                     time_rows: int | None = None) -> DataFrame:
     """Staged orders with their ``time_id`` attached (NULL when hour or weekday is NULL).
 
     The time rows are broadcast, so the orders keep their ``order_id``
     partitioning.
     """
-    times = broadcast_if_small(dim_time_df.select(HOUR, DOW, "time_id"), max_broadcast_rows)
+    times = broadcast_if_small(dim_time_df.select(HOUR, DOW, "time_id"), max_broadcast_rows,
+                               time_rows)
     return staged_orders.join(times, [HOUR, DOW], "left")
 
 
@@ -251,10 +253,13 @@ class Star:
     """The four star tables (and the staged orders) built lazily from raw tables."""
 
     def __init__(self, raw, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 orders_staged: bool = False, tables: dict[str, DataFrame] | None = None):
+                 orders_staged: bool = False, tables: dict[str, DataFrame] | None = None,
+                 row_counts: dict[str, int] | None = None):
         self.raw = raw
         self.max_broadcast_rows = max_broadcast_rows
         self.orders_staged = orders_staged
+        #: Exact row counts of stored tables, when known (used for broadcast checks).
+        self.row_counts = dict(row_counts or {})
         self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def _get(self, name, build):
@@ -282,7 +287,8 @@ class Star:
     @property
     def orders_with_time(self) -> DataFrame:
         return self._get("orders_with_time", lambda: orders_with_time(
-            self.staged_orders, self.dim_time, self.max_broadcast_rows))
+            self.staged_orders, self.dim_time, self.max_broadcast_rows,
+            self.row_counts.get("dim_time")))
 
     @property
     def order_time_map(self) -> DataFrame:

@@ -41,7 +41,7 @@ FULL_POPULATION = MiningParams(sample_size=None)
 def item_lines(star: Star, item: str = "product_name") -> DataFrame:
     """``(order_id, item)`` for every fact line with a catalogue row."""
     return M.basket_lines(star.fact_orders, star.dim_product, item,
-                          star.max_broadcast_rows)
+                          star.max_broadcast_rows, product_rows=star.row_counts.get("dim_product"))
 
 
 @dataclass
@@ -174,7 +174,8 @@ def rules_by_frequency_segment(spark: SparkSession, source_dir: str) -> DataFram
             .join(star.dim_user.select("user_id", "frequency_category"), "user_id"))
     products = star.dim_product.select("product_id", "product_name")
     tagged = join_dimension(fact.drop("user_id"), products, "product_id", "inner",
-                            star.max_broadcast_rows).drop("product_id")
+                            star.max_broadcast_rows,
+                            dim_rows=star.row_counts.get("dim_product")).drop("product_id")
     tagged = tagged.checkpoint(eager=True)
     segments = [r[0] for r in tagged.select("frequency_category").distinct().collect()]
     out = None

@@ -144,7 +144,7 @@ def published_star(spark: SparkSession, store: TableStore,
     tables = {t: store.read(t) for t in STAR_TABLES}
     tables["staged_orders"] = store.read("staging/shop_orders")
     return Star(raw if raw is not None else staged_raw(spark, store), orders_staged=False,
-                tables=tables)
+                tables=tables, row_counts={t: store.row_count(t) for t in STAR_TABLES})
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:

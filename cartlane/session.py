@@ -37,11 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their tables and streaming checkpoints below it, so every
     executor and a restarted driver see the same files. The setting is read
-    from the session; a job never invents a machine-local folder.
+    from the session; a job never invents a machine-local folder. When it is
+    unset, the session's ``spark.sql.warehouse.dir`` (the catalog's shared
+    table location) is used instead.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
+        if path:
+            path = f"{path.rstrip('/')}/_cartlane_shared"
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for job output")
