@@ -144,3 +144,28 @@ def require_no_violations(counts: DataFrame, name_col: str = "constraint_name",
     if bad:
         detail = ", ".join(f"{r[name_col]}={r[value_col]}" for r in bad)
         raise ConstraintViolation(f"constraint gate failed: {detail}")
+
+
+def require_not_null(df: DataFrame, cols: list[str], table: str = "table") -> None:
+    """Raise when any of ``cols`` holds a NULL (one aggregate pass)."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    bad = {c: counts[c] for c in cols if counts[c]}
+    if bad:
+        raise ConstraintViolation(f"{table}: NULL values in {bad}")
+
+
+def require_primary_key(df: DataFrame, keys: tuple[str, ...], table: str = "table") -> None:
+    """Raise on a NULL or repeated key value."""
+    p = key_profile(df, table, tuple(keys)).first()
+    if p.null_rows or p.repeated_keys:
+        raise ConstraintViolation(
+            f"{table} ({', '.join(keys)}): {p.null_rows} NULL rows, "
+            f"{p.repeated_keys} repeated keys")
+
+
+def require_foreign_key(child: DataFrame, parent: DataFrame, key: str,
+                        parent_key: str | None = None, name: str = "foreign key") -> None:
+    """Raise when a non-NULL child value has no parent row."""
+    missing = orphans(child.select(key), parent, key, parent_key).limit(1).count()
+    if missing:
+        raise ConstraintViolation(f"{name}: child values without a parent in {key}")

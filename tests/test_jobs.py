@@ -131,3 +131,16 @@ def test_published_star_is_queryable_by_name(spark):
     assert "shop_star.fact_orders" in names
     got = spark.sql("SELECT count(*) AS n FROM shop_star.fact_orders").first().n
     assert got == store.read("fact_orders").count()
+
+
+def test_require_gates(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "k long, v string")
+    with pytest.raises(Q.ConstraintViolation):
+        Q.require_not_null(df, ["k"])
+    with pytest.raises(Q.ConstraintViolation):
+        Q.require_primary_key(df.where("k IS NOT NULL"), ("k",))
+    Q.require_primary_key(df.where("v = 'a'"), ("k",))
+    parent = spark.createDataFrame([(1,)], "k long")
+    Q.require_foreign_key(df, parent, "k")
+    with pytest.raises(Q.ConstraintViolation):
+        Q.require_foreign_key(spark.createDataFrame([(2,)], "k long"), parent, "k")
