@@ -24,7 +24,14 @@ from ..operators import star as S
 from ..operators.star import Star
 from ..session import warehouse_root
 from ..sources.raw import RawTables
-from ..sources.schemas import DIM_USER_COLUMNS, FACT_COLUMNS, RAW_TABLES, STAR_SCHEMAS, STAR_TABLES
+from ..sources.schemas import (
+    DIM_USER_COLUMNS,
+    FACT_COLUMNS,
+    RAW_SCHEMAS,
+    RAW_TABLES,
+    STAR_SCHEMAS,
+    STAR_TABLES,
+)
 from ..sources.store import TableStore
 from . import audits
 
@@ -78,7 +85,8 @@ def stage_raw(spark: SparkSession, raw: RawTables, store: TableStore) -> dict[st
 
 def staged_raw(spark: SparkSession, store: TableStore) -> RawTables:
     """The committed staging tables as raw tables (orders already deduplicated)."""
-    return RawTables.from_frames(spark, {t: store.read(f"staging/{t}") for t in RAW_TABLES})
+    return RawTables.from_frames(spark, {t: store.read(f"staging/{t}", RAW_SCHEMAS[t])
+                                         for t in RAW_TABLES})
 
 
 # -- the star ---------------------------------------------------------------------
@@ -141,8 +149,8 @@ def published_star(spark: SparkSession, store: TableStore,
     ``raw`` gives the raw tables as delivered (for checks that count repeated
     rows); by default the staging tables stand in for them.
     """
-    tables = {t: store.read(t) for t in STAR_TABLES}
-    tables["staged_orders"] = store.read("staging/shop_orders")
+    tables = {t: store.read(t, STAR_SCHEMAS[t]) for t in STAR_TABLES}
+    tables["staged_orders"] = store.read("staging/shop_orders", RAW_SCHEMAS["shop_orders"])
     return Star(raw if raw is not None else staged_raw(spark, store), orders_staged=False,
                 tables=tables, row_counts={t: store.row_count(t) for t in STAR_TABLES})
 
@@ -163,7 +171,7 @@ def run_warehouse_build(spark: SparkSession, source_dir: str,
     fingerprint = input_fingerprint(spark, source_dir)
     stage_raw(spark, RawTables(spark, source_dir), store)
     counts = build_star(spark, staged_raw(spark, store), store, strict_foreign_keys)
-    store.publish("build_inputs", spark.createDataFrame([(fingerprint,)], "fingerprint string"))
+    store.mark("build_inputs", fingerprint)
     return store, counts
 
 
@@ -174,9 +182,9 @@ def ensure_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
     are unchanged the published star is reused.
     """
     store = store_for(spark, source_dir)
-    if store.exists("build_inputs") and all(store.exists(t) for t in STAR_TABLES):
-        recorded = store.read("build_inputs").first()
-        if recorded and recorded.fingerprint == input_fingerprint(spark, source_dir):
+    recorded = store.marked("build_inputs")
+    if recorded and all(store.exists(t) for t in STAR_TABLES):
+        if recorded == input_fingerprint(spark, source_dir):
             return store
     store, _ = run_warehouse_build(spark, source_dir)
     return store

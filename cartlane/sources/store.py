@@ -138,10 +138,21 @@ class TableStore:
         self._commit(name, version, "append", batch, path, rows)
         return True
 
+    def mark(self, name: str, value: str) -> None:
+        """Record a small named value (for example an input fingerprint) in the log."""
+        self._commit(name, _new_version(), "mark", value, "", 0)
+
+    def marked(self, name: str) -> str | None:
+        """The latest value recorded by :meth:`mark`, or None."""
+        marks = [c for c in self.commits(name) if c["kind"] == "mark"]
+        return marks[-1]["batch"] if marks else None
+
     def _live(self, name: str) -> list[dict]:
         live: list[dict] = []
         seen: set[str] = set()
         for c in self.commits(name):
+            if c["kind"] == "mark":
+                continue
             if c["kind"] == "replace":
                 live, seen = [c], set()
             elif c["batch"] not in seen:
