@@ -158,8 +158,8 @@ def full_population_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strong product-name rules over every order; itemsets and rules stored as tables."""
     result = mine(basket_lines(spark, source_dir), FULL_POPULATION)
     store = TableStore(spark, warehouse_root(spark, source_dir, "mining-full"))
-    store.publish("frequent_itemsets", result.itemsets.select(M.ITEMSET_COLUMNS))
-    store.publish("strong_rules", result.strong.select(M.RULE_COLUMNS))
+    store.commit(store.stage("frequent_itemsets", result.itemsets.select(M.ITEMSET_COLUMNS)),
+                 store.stage("strong_rules", result.strong.select(M.RULE_COLUMNS)))
     return store.read("strong_rules").select(M.TOP_RULE_COLUMNS)
 
 
@@ -196,7 +196,8 @@ def basket_rule_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole classic mining job; stores itemsets, rules and the labelled top five."""
     result = mine(basket_lines(spark, source_dir), CLASSIC)
     store = TableStore(spark, warehouse_root(spark, source_dir, "mining"))
-    store.publish("frequent_itemsets", result.itemsets.select(M.ITEMSET_COLUMNS))
-    store.publish("strong_rules", result.strong.select(M.RULE_COLUMNS))
-    store.publish("labelled_top_rules", M.labelled_top_rules(result.strong, 5))
+    strong = store.stage("strong_rules", result.strong.select(M.RULE_COLUMNS))
+    labelled = M.labelled_top_rules(store.read_pending(strong), 5)
+    store.commit(store.stage("frequent_itemsets", result.itemsets.select(M.ITEMSET_COLUMNS)),
+                 strong, store.stage("labelled_top_rules", labelled))
     return store.read("strong_rules").select(M.TOP_RULE_COLUMNS)

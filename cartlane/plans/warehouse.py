@@ -21,6 +21,7 @@ from ..functions.labels import (
     trunc_div,
 )
 from ..operators import star as S
+from ..operators.joins import broadcast_if_small
 from ..operators.star import Star
 from ..session import warehouse_root
 from ..sources.raw import RawTables
@@ -247,6 +248,12 @@ def load_fact_batch(store: TableStore, star: Star, batch: str, batch_lines: Data
     classified = fact_rows_for_batch(star, batch_lines)
     existing = store.read("fact_incremental", STAR_SCHEMAS["fact_orders"]).select(
         "order_id", "product_id", F.col("add_to_cart_order").alias("__loaded_cart"))
+    if store.exists("fact_incremental"):
+        # Only loaded rows of the batch's orders can collide with it. When the
+        # batch's order ids fit a broadcast, the loaded fact is filtered in
+        # place instead of being shuffled whole for every batch.
+        batch_orders = batch_lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+        existing = existing.join(broadcast_if_small(batch_orders), "order_id", "left_semi")
     checked = classified.join(existing, ["order_id", "product_id"], "left").withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("__loaded_cart").isNotNull()
                          & (F.col("add_to_cart_order").isNull()

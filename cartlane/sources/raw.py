@@ -95,3 +95,28 @@ class RawTables:
         """Wrap already-loaded frames, enforcing the declared schemas."""
         typed = {t: enforce_schema(df, RAW_SCHEMAS[t], t) for t, df in frames.items()}
         return cls(spark, "", typed)
+
+
+def read_query(spark: SparkSession, query: str, url: str | None = None,
+               partition_column: str | None = None, lower_bound: int | None = None,
+               upper_bound: int | None = None, num_partitions: int | None = None,
+               properties: dict[str, str] | None = None) -> DataFrame:
+    """The result of a SQL query as a DataFrame.
+
+    Without ``url`` the query runs in this session (for example over tables
+    registered with :func:`cartlane.plans.warehouse.register_tables`). With a
+    JDBC ``url`` it runs in an outside database; give a numeric
+    ``partition_column`` and bounds so the read is split across tasks
+    instead of arriving through one connection.
+    """
+    if url is None:
+        return spark.sql(query)
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("dbtable", f"({query}) AS q"))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions or 8)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()

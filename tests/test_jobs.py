@@ -107,16 +107,18 @@ def test_stream_restart_in_small_batches(spark, scratch):
     assert TableStore(spark, f"{scratch}/out").read("landed_lines").count() == before
 
 
-def test_incremental_append_rerun(spark):
-    src = data_dir("sf0.001")
+def test_incremental_append_rerun(spark, scratch):
+    _copy_tables(spark, data_dir("sf0.001"), scratch)
+    src = scratch
     first = warehouse.fact_incremental_append(spark, src).count()
     assert warehouse.fact_incremental_append(spark, src).count() == first
     assert_same(warehouse.fact_incremental_append(spark, src),
                 reference_sql("build_fact_orders"), src)
 
 
-def test_dim_user_upsert_is_idempotent(spark):
-    src = data_dir("odd")
+def test_dim_user_upsert_is_idempotent(spark, scratch):
+    _copy_tables(spark, data_dir("odd"), scratch)
+    src = scratch
     a = warehouse.dim_user_upsert(spark, src)
     assert_same(a, reference_sql("build_dim_user"), src)
     b = warehouse.dim_user_upsert(spark, src)
@@ -144,3 +146,14 @@ def test_require_gates(spark):
     Q.require_foreign_key(df, parent, "k")
     with pytest.raises(Q.ConstraintViolation):
         Q.require_foreign_key(spark.createDataFrame([(2,)], "k long"), parent, "k")
+
+
+def test_read_query_over_registered_star(spark):
+    from cartlane.sources.raw import read_query
+    src = data_dir("sf0.001")
+    store = warehouse.ensure_warehouse(spark, src)
+    warehouse.register_tables(spark, store, "shop_star_q")
+    df = read_query(spark, "SELECT f.order_id, p.product_name FROM shop_star_q.fact_orders f "
+                           "JOIN shop_star_q.dim_product p ON f.product_id = p.product_id")
+    assert df.count() == warehouse.published_star(spark, store).fact_orders.join(
+        warehouse.published_star(spark, store).dim_product, "product_id").count()
