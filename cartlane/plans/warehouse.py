@@ -107,7 +107,7 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
     """
     star = Star(raw, orders_staged=True)
     time_p = store.stage("dim_time", star.dim_time)
-    dim_time_df = store.read_pending(time_p)
+    dim_time_df = store.read_pending(time_p, STAR_SCHEMAS["dim_time"])
 
     orders_time = S.orders_with_time(star.staged_orders, dim_time_df, star.max_broadcast_rows)
     lines = S.all_order_lines(raw["order_products_prior"], raw["order_products_train"],
@@ -125,20 +125,22 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
     fact_rows = lines_p.row_count
     fact_p = store.stage("fact_orders", cluster(kept, FACT_CLUSTER_KEYS,
                                                 _range_files(kept, fact_rows, fact_rows_per_file)))
-    fact = store.read_pending(fact_p)
+    fact = store.read_pending(fact_p, STAR_SCHEMAS["fact_orders"])
 
     user_p = store.stage("dim_user", S.dim_user(star.staged_orders, fact))
     product_df = star.dim_product
     product_p = store.stage("dim_product", cluster(product_df, PRODUCT_CLUSTER_KEYS, 1))
 
     tables = {"fact_orders": fact, "dim_time": dim_time_df,
-              "dim_user": store.read_pending(user_p), "dim_product": store.read_pending(product_p)}
-    report = audits.constraint_report(tables)
+              "dim_user": store.read_pending(user_p, STAR_SCHEMAS["dim_user"]),
+              "dim_product": store.read_pending(product_p, STAR_SCHEMAS["dim_product"])}
+    # The report is computed once and stored; the gate reads the stored rows.
+    gate_p = store.stage("constraint_report", audits.constraint_report(tables).coalesce(1))
+    report = store.read_pending(gate_p)
     if strict_foreign_keys:
         audits.Q.require_no_violations(report)
     else:
         audits.Q.require_no_violations(report.where(F.col("constraint_name").startswith("pk_")))
-    gate_p = store.stage("constraint_report", report)
     store.commit(quarantine_p, time_p, fact_p, user_p, product_p, gate_p)
     return {p.name: p.row_count for p in (fact_p, time_p, user_p, product_p)}
 

@@ -20,7 +20,8 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = ("version string, table_name string, kind string, batch string, "
                   "path string, row_count bigint")
@@ -95,14 +96,19 @@ class TableStore:
                                 record)))
 
     def _write(self, name: str, df: DataFrame, partition_by=None) -> tuple[str, str, int]:
+        """Write a new version; the row count is observed during the write itself."""
         version = _new_version()
         path = f"{self._table(name)}/data/{version}"
-        writer = df.write.mode("errorifexists")
+        observation = Observation(f"rows-{version}")
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        writer = counted.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return version, path, rows
+        rows = observation.get.get("rows")
+        if rows is None:
+            rows = self.spark.read.schema(df.schema).parquet(path).count()
+        return version, path, int(rows)
 
     def publish(self, name: str, df: DataFrame, partition_by=None) -> int:
         """Replace the table with ``df``; returns the rows written."""
@@ -119,8 +125,10 @@ class TableStore:
         version, path, rows = self._write(name, df, partition_by)
         return Pending(name, version, path, rows)
 
-    def read_pending(self, pending: "Pending") -> DataFrame:
-        return self.spark.read.parquet(pending.path)
+    def read_pending(self, pending: "Pending", schema=None) -> DataFrame:
+        """Read a staged version (for checks before it is committed)."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(pending.path)
 
     def commit(self, *pending: "Pending") -> None:
         """Make staged versions visible, all at once (one log record file)."""
