@@ -242,3 +242,21 @@ def reorder_rate_by_cart_position(spark: SparkSession, source_dir: str) -> DataF
     Shows whether familiar products go into the cart first.
     """
     return reorder_curve(open_cube(spark, source_dir), "add_to_cart_order")
+
+
+def gap_trend_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known gaps and their mean by order number, within each frequency segment.
+
+    Shows whether customers order more often as their history grows. The
+    customer dimension is broadcast when its recorded size allows; otherwise
+    the join shuffles by user, whose groups are bounded by one history.
+    """
+    from ..operators.joins import broadcast_if_small
+    star = open_cube(spark, source_dir).star
+    gaps = star.staged_orders.where(F.col("days_since_prior_order").isNotNull())
+    users = broadcast_if_small(star.dim_user.select("user_id", "frequency_category"),
+                               known_rows=getattr(star, "row_counts", {}).get("dim_user"))
+    return (gaps.join(users, "user_id")
+            .groupBy("frequency_category", "order_number")
+            .agg(F.count(F.lit(1)).alias("gaps"),
+                 F.avg("days_since_prior_order").cast("double").alias("avg_gap")))
