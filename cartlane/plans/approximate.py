@@ -14,14 +14,22 @@ from .context import open_cube, open_star
 def approx_distinct_users_by_aisle(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per aisle member (HyperLogLog++, 1% rsd).
 
-    Lines are reduced map-side to (user, aisle) pairs before they meet the
-    customer dimension, and only one small sketch per aisle and partition
+    With a customer dimension small enough to broadcast, lines are sketched
+    directly; otherwise they are first reduced to (user, aisle) pairs before
+    they meet the customers. Only one small sketch per aisle and partition
     reaches the final aggregate.
     """
-    cube = open_cube(spark, source_dir)
-    pairs = (cube.product_time_lines.where(F.col("aisle").isNotNull())
-             .select("user_id", "aisle").distinct()
-             .join(cube.star.dim_user.select("user_id"), "user_id", "left_semi"))
+    return distinct_users_by_aisle(open_cube(spark, source_dir))
+
+
+def distinct_users_by_aisle(cube) -> DataFrame:
+    """Estimated distinct customers per aisle over the cube lines of ``cube``."""
+    if cube.users_fit_broadcast():
+        pairs = cube.lines.where(F.col("aisle").isNotNull())
+    else:
+        pairs = (cube.product_time_lines.where(F.col("aisle").isNotNull())
+                 .select("user_id", "aisle").distinct()
+                 .join(cube.star.dim_user.select("user_id"), "user_id", "left_semi"))
     return K.approx_distinct(pairs, ["aisle"], "user_id", "users_estimate")
 
 

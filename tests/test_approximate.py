@@ -21,6 +21,16 @@ def test_distinct_users_within_five_percent(spark):
     assert all(abs(est[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
 
 
+def test_distinct_users_on_the_large_dimension_path(spark):
+    from cartlane.operators.cube import Cube
+    path = data_dir("odd")
+    small = open_cube(spark, path)
+    large = Cube(small.star, max_broadcast_rows=10)
+    a = {r.aisle: r.users_estimate for r in approximate.distinct_users_by_aisle(small).collect()}
+    b = {r.aisle: r.users_estimate for r in approximate.distinct_users_by_aisle(large).collect()}
+    assert a == b
+
+
 def test_heavy_hitters(spark):
     path = data_dir("odd")
     fact = open_star(spark, path).fact_orders
