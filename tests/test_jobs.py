@@ -157,3 +157,33 @@ def test_read_query_over_registered_star(spark):
                            "JOIN shop_star_q.dim_product p ON f.product_id = p.product_id")
     assert df.count() == warehouse.published_star(spark, store).fact_orders.join(
         warehouse.published_star(spark, store).dim_product, "product_id").count()
+
+
+def test_running_counts_restart_without_double_counting(spark, scratch):
+    src = data_dir("odd")
+    star = warehouse.published_star(spark, warehouse.ensure_warehouse(spark, src))
+    paths, files = {}, {}
+    for source, table in (("prior", "order_products_prior"), ("train", "order_products_train")):
+        spark.read.parquet(f"{src}/{table}.parquet").repartition(5).write.parquet(
+            f"{scratch}/all/{source}")
+        paths[source] = f"{scratch}/incoming/{source}"
+        os.makedirs(paths[source])
+        files[source] = sorted(f for f in os.listdir(f"{scratch}/all/{source}")
+                               if f.endswith(".parquet"))
+    store = TableStore(spark, f"{scratch}/counts")
+
+    def run():
+        I.run_daypart_counts(spark, paths, star.orders_with_time, star.dim_user,
+                             star.dim_product, star.dim_time, store, max_files_per_trigger=1)
+
+    for s, names in files.items():
+        for f in names[:2]:
+            os.link(f"{scratch}/all/{s}/{f}", f"{paths[s]}/{f}")
+    run()
+    for s, names in files.items():
+        for f in names[2:]:
+            os.link(f"{scratch}/all/{s}/{f}", f"{paths[s]}/{f}")
+    run()
+    run()
+    assert_same(TableStore(spark, f"{scratch}/counts").read("department_daypart_counts"),
+                reference_sql("streaming_department_daypart_counts"), src)
