@@ -27,9 +27,13 @@ def streaming_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rejected streamed lines with the first reason that applies."""
+    """Rejected streamed lines with the first reason that applies.
+
+    Runs the ingest with its own checkpoint, so it never competes with a
+    concurrently running fact ingest for the same stream state.
+    """
     star = open_star(spark, source_dir)
-    store = TableStore(spark, warehouse_root(spark, source_dir, "stream-ingest"))
+    store = TableStore(spark, warehouse_root(spark, source_dir, "stream-quarantine"))
     I.run_fact_ingest(spark, line_paths(source_dir), star.orders_with_time, store)
     return store.read("quarantine").select(I.QUARANTINE_COLUMNS)
 
