@@ -64,6 +64,7 @@ class Cube:
         self.max_broadcast_rows = max_broadcast_rows
         self.hot_share = hot_share
         self._lines: DataFrame | None = None
+        self._pt_lines: DataFrame | None = None
 
     # -- dimensions -------------------------------------------------------
     @property
@@ -78,7 +79,7 @@ class Cube:
     @property
     def product_time_lines(self) -> DataFrame:
         """Fact lines joined to their time and product rows (user not yet checked)."""
-        if getattr(self, "_pt_lines", None) is None:
+        if self._pt_lines is None:
             fact = self.star.fact_orders
             counts = getattr(self.star, "row_counts", {})
             times = broadcast_if_small(self.dim_time, self.max_broadcast_rows,
@@ -131,7 +132,8 @@ class Cube:
         """Cube lines joined to all three dimensions.
 
         Time rows are broadcast; the product join is size-checked and splits
-        hot products; the user join shuffles by ``user_id``, whose groups are
+        hot products; the customer dimension is broadcast when its row count
+        allows, otherwise the join shuffles by ``user_id``, whose groups are
         bounded by one customer's orders.
         """
         if self._lines is None:
