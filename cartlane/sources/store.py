@@ -11,7 +11,10 @@ until an operator removes them.
 Layout::
 
     <root>/<table>/data/<version>/part-*.parquet
-    <root>/_log/<version>-<table>/part-*.json   (one record per commit)
+    <root>/_log/<version>-<table>/part-*.json   (one file per commit, one record per table)
+
+Tables committed together (for example the four star tables) share one log
+file, so readers see all of them change at once or none.
 """
 
 from __future__ import annotations
