@@ -92,3 +92,4 @@ def test_learned_segments_cover_every_customer(spark):
     seg = learned.learned_user_segments(spark, path, k=3)
     assert seg.count() == open_star(spark, path).dim_user.count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2}
+
