@@ -260,3 +260,15 @@ def gap_trend_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
             .groupBy("frequency_category", "order_number")
             .agg(F.count(F.lit(1)).alias("gaps"),
                  F.avg("days_since_prior_order").cast("double").alias("avg_gap")))
+
+
+def basket_size_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, distinct orders and lines per order for each part of the day member.
+
+    Shows whether baskets placed in the evening are bigger than morning ones.
+    """
+    cube = open_cube(spark, source_dir)
+    cells = cube.by_members("part_of_day_category", ["line_count", "order_count"])
+    return cells.withColumn(
+        "avg_lines_per_order",
+        F.col("line_count").cast("double") / F.col("order_count").cast("double"))
