@@ -103,3 +103,16 @@ def test_top_and_labelled_rules_order(spark):
     labels = M.labelled_top_rules(result.rules, 5).collect()
     assert [r.position for r in labels] == [1, 2, 3, 4, 5]
     assert labels[0].rule == "A, C → B"
+
+
+def test_pipeline_on_dirty_names_matches_brute_force(spark):
+    # Blank, padded, repeated and NULL product names are items compared exactly.
+    path = data_dir("odd")
+    lines = mining_jobs.basket_lines(spark, path)
+    result = mining_jobs.mine(lines, mining_jobs.CLASSIC)
+    baskets = [frozenset(r.items) for r in result.baskets.collect()]
+    expected = bruteforce.frequent(baskets, Fraction(1, 100))
+    assert {tuple(r.items): r.freq for r in result.itemsets.collect()} == expected
+    got = {(tuple(r.antecedents), tuple(r.consequents)): (r.n_ac, r.n_a, r.n_c)
+           for r in result.rules.collect()}
+    assert got == bruteforce.rules(expected, len(baskets))
