@@ -199,13 +199,15 @@ def stage_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six raw files with declared types into staging; rows per table."""
     store = store_for(spark, source_dir)
     stage_raw(spark, RawTables(spark, source_dir), store)
+    register_tables(spark, store, "cartlane_staging", [f"staging/{t}" for t in RAW_TABLES])
     return spark.createDataFrame([(t, store.row_count(f"staging/{t}")) for t in RAW_TABLES],
                                  "table_name string, row_count bigint")
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole build from raw files to the four star tables; rows per star table."""
-    _, counts = run_warehouse_build(spark, source_dir)
+    store, counts = run_warehouse_build(spark, source_dir)
+    register_tables(spark, store, "cartlane")
     return spark.createDataFrame([(t, counts[t]) for t in STAR_TABLES],
                                  "table_name string, row_count bigint")
 
@@ -397,8 +399,9 @@ def register_tables(spark: SparkSession, store: TableStore, database: str = "car
 
     Each entry is an external Parquet table over the committed version, so
     ``spark.sql("SELECT ... FROM cartlane.fact_orders")`` reads the published
-    star. Re-registering points the names at the latest versions; removing a
-    catalog entry never removes files.
+    star. Re-registering points the names at the latest versions. Only
+    external entries are ever replaced, and removing an external entry never
+    removes files; a managed table of the same name is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     names = []
@@ -406,8 +409,11 @@ def register_tables(spark: SparkSession, store: TableStore, database: str = "car
         paths = store.paths(table)
         if len(paths) != 1:
             continue
-        qualified = f"`{database}`.`{table.replace('/', '_')}`"
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(qualified.replace("`", ""), path=paths[0], source="parquet")
-        names.append(qualified.replace("`", ""))
+        qualified = f"{database}.{table.split('/')[-1]}"
+        if spark.catalog.tableExists(qualified):
+            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} exists and is not an external table")
+            spark.sql(f"DROP TABLE {qualified}")
+        spark.catalog.createTable(qualified, path=paths[0], source="parquet")
+        names.append(qualified)
     return names

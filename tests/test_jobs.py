@@ -187,3 +187,21 @@ def test_running_counts_restart_without_double_counting(spark, scratch):
     run()
     assert_same(TableStore(spark, f"{scratch}/counts").read("department_daypart_counts"),
                 reference_sql("streaming_department_daypart_counts"), src)
+
+
+def test_staging_namespace_is_registered(spark, scratch):
+    _copy_tables(spark, data_dir("sf0.001"), scratch)
+    staged = {r.table_name: r.row_count for r in warehouse.stage_raw_tables(spark, scratch).collect()}
+    n = spark.sql("SELECT count(*) AS n FROM cartlane_staging.shop_orders").first().n
+    assert n == staged["shop_orders"]
+
+
+def test_registration_never_replaces_a_managed_table(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    store.publish("probe", spark.createDataFrame([(1,)], "x int"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS probe_db LOCATION '{scratch}/db'")
+    spark.sql("CREATE TABLE IF NOT EXISTS probe_db.probe (x int) USING parquet")
+    with pytest.raises(ValueError):
+        warehouse.register_tables(spark, store, "probe_db", ["probe"])
+    assert warehouse.register_tables(spark, store, "probe_db_ext", ["probe"]) == ["probe_db_ext.probe"]
+    assert warehouse.register_tables(spark, store, "probe_db_ext", ["probe"]) == ["probe_db_ext.probe"]
