@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .near_duplicates import near_duplicates
+from .repeats import remove_repeats
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -14,3 +16,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def document_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
     return near_duplicates(_table(spark, source_dir, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of each document without strings of 100 bytes that occur earlier."""
+    return remove_repeats(_table(spark, source_dir, "documents"), length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
