@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .contamination import find_contamination
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
 
@@ -22,3 +23,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of each document without strings of 100 bytes that occur earlier."""
     return remove_repeats(_table(spark, source_dir, "documents"), length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item."""
+    found = find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
