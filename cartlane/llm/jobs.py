@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .contamination import find_contamination
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
+from .toxicity import held_out, score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -31,3 +32,10 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was kept from training."""
+    documents = _table(spark, source_dir, "documents")
+    scored = score_toxicity(documents, train_toxicity(documents, _table(spark, source_dir, "labels")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
