@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .byte_pairs import decode, encode, read_ranks
 from .contamination import find_contamination
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
@@ -39,3 +40,10 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents = _table(spark, source_dir, "documents")
     scored = score_toxicity(documents, train_toxicity(documents, _table(spark, source_dir, "labels")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text they decode to."""
+    ranks = read_ranks()
+    decoded = decode(encode(_table(spark, source_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
