@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, find_words, mix, slices, text_bytes
+from .words import ALPHANUMERIC, Words, filter_texts, find_words, mix, slices, text_bytes
 
 #: Benchmark text whose windows are sent to the executors at once.
 BENCHMARK_BYTES = 16 << 20
@@ -89,6 +89,15 @@ def search(words: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.ndarra
     return start[at], window
 
 
+def _occurrences(words: Words, patterns: Patterns) -> tuple[np.ndarray, ...]:
+    """Text, first word, end and window of each occurrence that lies within one text."""
+    start, window = search(words.hash, patterns)
+    end = start + patterns.words.shape[1]
+    text = np.searchsorted(words.first, start, side="right") - 1
+    inside = end <= words.first[text + 1]
+    return text[inside], start[inside], end[inside], window[inside]
+
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -101,11 +110,7 @@ def _searched(patterns: list[Patterns], names: list[str], last: bool) -> Callabl
                 words = find_words(*text_bytes(part.column("text")), ALPHANUMERIC)
                 spans, items = part.column("spans").to_pylist(), part.column("items").to_pylist()
                 for table in patterns:
-                    start, window = search(words.hash, table)
-                    end = start + table.words.shape[1]
-                    text = np.searchsorted(words.first, start, side="right") - 1
-                    inside = end <= words.first[text + 1]
-                    for i, a, b, w in zip(text[inside].tolist(), start[inside].tolist(), end[inside].tolist(), window[inside].tolist(), strict=True):
+                    for i, a, b, w in zip(*(x.tolist() for x in _occurrences(words, table)), strict=True):
                         first = int(words.first[i])
                         spans[i].append({"start": a - first, "end": b - first})
                         items[i] += [names[o] for o in table.items[table.owner[w] : table.owner[w + 1]]]
@@ -131,6 +136,33 @@ def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
     return out
 
 
+def _parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """The items that have an id, in parts of about ``limit`` bytes; at least one part."""
+    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string"), "text")
+    total = items.agg(F.coalesce(F.sum(F.octet_length("text") + F.octet_length("item_id")), F.lit(0))).first()[0]
+    count = total // limit + 1
+    for i in range(count):
+        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == i).toArrow()
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, benchmark_bytes: int = BENCHMARK_BYTES) -> DataFrame:
+    """The rows, with all their columns, in which ``find_contamination`` finds nothing."""
+
+    def clean(patterns: list[Patterns]) -> Callable:
+        def wanted(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+            words = find_words(data, offsets, ALPHANUMERIC)
+            out = np.ones(len(offsets) - 1, dtype=bool)
+            for table in patterns:
+                out[_occurrences(words, table)[0]] = False
+            return out
+
+        return wanted
+
+    for part in _parts(benchmark, benchmark_bytes):
+        documents = documents.mapInArrow(filter_texts(clean(build_patterns(part, window))), documents.schema)
+    return documents
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, benchmark_bytes: int = BENCHMARK_BYTES) -> DataFrame:
     """Find every place where ``window`` consecutive words of a benchmark item occur.
 
@@ -144,13 +176,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     found, sorted as strings). A null or empty text has no words. Repeated rows are
     each returned, and other columns are ignored.
     """
-    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("string"), "text")
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text") + F.octet_length("item_id")), F.lit(0))).first()[0]
-    parts = total // benchmark_bytes + 1
+    parts = list(_parts(benchmark, benchmark_bytes))
     found = documents.select("doc_id", "text", F.array().cast("array<struct<start:long,end:long>>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    for i in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i).toArrow()
-        last = i == parts - 1
+    for i, part in enumerate(parts, 1):
+        last = i == len(parts)
         kind = documents.schema["doc_id"].dataType.simpleString()
         columns = "n_words long, n_hit long" if last else "text string"
         found = found.mapInArrow(_searched(build_patterns(part, window), part.column("item_id").to_pylist(), last), f"doc_id {kind}, {columns}, spans array<struct<start:long,end:long>>, items array<string>")

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -96,7 +96,7 @@ def _sketched(size: int):
                     key.append(np.array([items.sum(), mix(items + np.uint64(1)).sum()], dtype=np.uint64).tobytes())
                     register.append(registers(items).tobytes() if len(items) else None)
                     bits.append(bit_map(items).tobytes() if len(items) else None)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(count, pa.int64()), pa.array(key, pa.binary()), pa.array(register, pa.binary()), pa.array(bits, pa.binary())], ["doc_id", "n_shingles", "set_key", "registers", "bits"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("copy"), pa.array(count, pa.int64()), pa.array(key, pa.binary()), pa.array(register, pa.binary()), pa.array(bits, pa.binary())], ["doc_id", "copy", "n_shingles", "set_key", "registers", "bits"])
 
     return run
 
@@ -213,15 +213,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text
     of fewer than ``words`` words is one shingle.
 
-    Returns a row per input row: ``doc_id``, ``n_shingles`` (size of the set),
-    ``component_id`` (smallest doc_id reachable over links, its own included) and
+    Returns a row per input row: ``doc_id``, ``copy`` (a hash of the text, which tells
+    rows of one doc_id apart), ``n_shingles`` (size of the set), ``component_id`` (smallest doc_id reachable over links, its own included) and
     ``kept`` (whether that is the row's own doc_id). A null or empty text, or one of
     white space alone, has no shingles and no links. A row without doc_id is linked
     with nothing: its component is null and it is kept. Repeated rows are each
     returned; if one doc_id has several texts, each text is grouped on its own.
     """
     similarity = percent / 100
-    rows = saved(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketched(words), "doc_id long, n_shingles long, set_key binary, registers binary, bits binary"))
+    rows = saved(documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text").mapInArrow(_sketched(words), "doc_id long, copy int, n_shingles long, set_key binary, registers binary, bits binary"))
     sets = saved(
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("bits").alias("bits"))
@@ -262,8 +262,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     grouped = sets.select("set_key", "node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = saved(grouped.join(smallest, "component").select("set_key", "component_id"))
-    of_own = rows.select("doc_id", "n_shingles", "set_key").withColumn("linked", F.expr("n_shingles > 0 AND doc_id IS NOT NULL"))
+    of_own = rows.select("doc_id", "copy", "n_shingles", "set_key").withColumn("linked", F.expr("n_shingles > 0 AND doc_id IS NOT NULL"))
     return (
         of_own.where("linked").join(found, "set_key").unionByName(of_own.where("NOT linked").withColumn("component_id", F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("doc_id", "copy", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group that ``near_duplicates`` finds, with all its columns.
+
+    That is the one of the smallest doc_id. Rows that repeat its doc_id and text stay once.
+    """
+    kept = near_duplicates(documents, words, percent).where("kept").select(F.struct("doc_id", "copy").alias("kept_key")).distinct()
+    keyed = documents.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("copy")).alias("key"))
+    found = keyed.join(saved(kept), F.col("key") == F.col("kept_key"), "left_semi")
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return found.withColumn("number", first).where("number = 1").select("row.*")

@@ -254,21 +254,26 @@ def _without(length: int) -> Callable:
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, common: int = COMMON_ANCHOR) -> DataFrame:
-    """Remove every byte covered by a ``length``-byte string that also starts earlier.
+def _cut(length: int) -> Callable:
+    """Replace each text that has repeats by what is left of it."""
 
-    Earlier means in a document of smaller ``doc_id``, or further left in the same
-    one. Strings are judged on the texts as given, may overlap, and never cross
-    documents. ``length`` must exceed 32.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changed = batch.column("repeats").is_valid()
+            some = batch.filter(changed)
+            kept = iter([text for left in _without(length)([some]) for text in left.column("kept_text").to_pylist()])
+            text = [next(kept).decode(errors="ignore") if c else t for c, t in zip(changed.to_pylist(), batch.column("text").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(text, pa.string()), changed], ["row", "text", "changed"])
 
-    Returns a row per input row: ``doc_id``, ``copy``, ``kept_text`` (binary: the
-    remaining bytes joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs
-    that do not touch). A null text is empty. A null doc_id comes before all others.
-    ``copy`` is a hash of the text: rows that repeat both doc_id and text are one
-    document, returned for each row; if a doc_id has several texts, they follow each
-    other in the order of ``copy``. Other columns are ignored.
-    """
-    texts = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text")
+    return run
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text")
+
+
+def _repeats(texts: DataFrame, length: int, common: int) -> DataFrame:
+    """Runs of repeated starts in each document that has some."""
     compared = saved(_compared(texts.mapInArrow(_runs(length), f"anchor long, content long, {_PLACE_TYPE}")))
 
     differing = compared.where("NOT repeat")
@@ -282,11 +287,43 @@ def remove_repeats(documents: DataFrame, length: int = 100, common: int = COMMON
     single = _compared(strings.where("frequent").mapInArrow(_single_starts(length), f"anchor long, content long, {_PLACE_TYPE}"))
 
     repeats = sorted_out.unionByName(single.where("repeat").select(_PLACE)).unionByName(compared.where("repeat").select(_PLACE))
-    repeats = repeats.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
-    return _with_text(texts, repeats, "left").mapInArrow(_without(length), "doc_id long, copy int, kept_text binary, n_bytes long, n_removed long, n_spans long")
+    return repeats.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+
+
+def remove_repeats(documents: DataFrame, length: int = 100, common: int = COMMON_ANCHOR) -> DataFrame:
+    """Remove every byte covered by a ``length``-byte string that also starts earlier.
+
+    Earlier means in a document of smaller ``doc_id``, or further left in the same
+    one. Strings are judged on the texts as given, may overlap, and never cross
+    documents. ``length`` must exceed 32.
+
+    Returns a row per input row: ``doc_id``, ``copy``, ``kept_text`` (binary: the
+    remaining bytes joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs
+    that do not touch). A null text is empty. A null doc_id comes before all others.
+    ``copy`` is a hash of the text: rows that repeat both doc_id and text are one
+    document, returned for each row; if a doc_id has several texts, they follow each
+    other in the order of ``copy``. Other columns are ignored.
+    """
+    texts = _keyed(documents)
+    return _with_text(texts, _repeats(texts, length, common), "left").mapInArrow(_without(length), "doc_id long, copy int, kept_text binary, n_bytes long, n_removed long, n_spans long")
 
 
 def _with_text(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join on document, a null doc_id included."""
     found = found.withColumnsRenamed({"doc_id": "found_id", "copy": "found_copy"})
     return texts.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("copy") == F.col("found_copy")), how).drop("found_id", "found_copy")
+
+
+def cut_repeats(documents: DataFrame, length: int = 100, common: int = COMMON_ANCHOR) -> DataFrame:
+    """The documents with all their columns, and in ``text`` what ``remove_repeats`` keeps.
+
+    Bytes of a character that a removed string cut through are left out as well. A text
+    without repeats stays as it is, and ``n_chars``, if there is one, follows the text.
+    """
+    others = [c for c in documents.columns if c != "text"]
+    keyed = documents.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text")
+    joined = _with_text(keyed, _repeats(_keyed(documents), length, common), "left")
+    row = keyed.schema["row"].dataType.simpleString()
+    cut = joined.select("row", "doc_id", "copy", "text", "repeats").mapInArrow(_cut(length), f"row {row}, text string, changed boolean")
+    size = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars")) if "n_chars" in others else None
+    return cut.select(*(F.col("text") if c == "text" else size.cast(documents.schema[c].dataType).alias(c) if c == "n_chars" else F.col("row")[c].alias(c) for c in documents.columns))

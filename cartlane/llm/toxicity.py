@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, find_words, slices, span_hashes, text_bytes
+from .words import ALPHANUMERIC, filter_texts, find_words, slices, span_hashes, text_bytes
 
 #: Beginnings of words that are features besides whole words, in bytes: inflected
 #: and compound forms of a toxic word share them.
@@ -156,3 +156,8 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(_scored(model), f"doc_id {kind}, score double")
+
+
+def without_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    return documents.mapInArrow(filter_texts(lambda data, offsets: score_texts(data, offsets, model) < threshold), documents.schema)

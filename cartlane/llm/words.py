@@ -7,7 +7,7 @@ cost of a word does not include a Python call.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -111,3 +111,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> Wor
     closes[tails] = inside[tails]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     return Words(start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
+
+
+def filter_texts(wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable:
+    """For ``mapInArrow``: keep whole rows whose ``text`` is wanted, judged by its batch's bytes and offsets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(wanted(*text_bytes(part.column("text")))))
+
+    return run
