@@ -10,6 +10,7 @@ from .contamination import find_contamination
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
 from .toxicity import held_out, score_toxicity, train_toxicity
+from .url_rules import judge_urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,13 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     ranks = read_ranks()
     decoded = decode(encode(_table(spark, source_dir, "documents"), ranks), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Hosts and paths that are blocked or allowed; the longest one that fits a URL decides.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, source_dir, "pages"), rules, default="allow")
