@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .byte_pairs import decode, encode, read_ranks
 from .contamination import find_contamination
+from .licenses import scan_licenses
 from .near_duplicates import near_duplicates
 from .repeats import remove_repeats
 from .toxicity import held_out, score_toxicity, train_toxicity
@@ -58,3 +59,16 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page may be used, by the rules for its host and path."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, source_dir, "pages"), rules, default="allow")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document, with the labels they stand for.
+
+    The score is 1 where a phrase stands, else the largest share of a notice that a line holds.
+    """
+    found = scan_licenses(_table(spark, source_dir, "documents"), containment=0.8)
+    labels = F.array_sort(F.array_union("base_labels", F.col("notices.label")))
+    score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
+    return found.select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"), score.alias("score"))
