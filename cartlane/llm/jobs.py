@@ -9,6 +9,7 @@ from .byte_pairs import decode, encode, read_ranks
 from .contamination import find_contamination
 from .licenses import scan_licenses
 from .near_duplicates import near_duplicates
+from .neighbours import nearest_neighbours
 from .repeats import remove_repeats
 from .toxicity import held_out, score_toxicity, train_toxicity
 from .url_rules import judge_urls
@@ -72,3 +73,8 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"), score.alias("score"))
+
+
+def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, count=10)
