@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .byte_pairs import decode, encode, read_ranks
 from .contamination import find_contamination
 from .licenses import scan_licenses
+from .main_text import extract_main_text
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
 from .repeats import remove_repeats
@@ -78,3 +79,8 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return nearest_neighbours(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0, count=10)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, source_dir, "pages"))
