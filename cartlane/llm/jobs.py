@@ -12,6 +12,7 @@ from .main_text import extract_main_text
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
 from .repeats import remove_repeats
+from .shards import assign_shards
 from .toxicity import held_out, score_toxicity, train_toxicity
 from .url_rules import judge_urls
 
@@ -84,3 +85,9 @@ def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_main_text(_table(spark, source_dir, "pages"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty shards with equal row counts, in which equal texts stay together."""
+    return assign_shards(_table(spark, source_dir, "documents"), shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
