@@ -158,7 +158,7 @@ class Cube:
 
     def aggregate(self, by: list[str], measures=("line_count",), **members) -> DataFrame:
         """Measures grouped by attributes over the (optionally sliced) cube lines."""
-        if all(m in ("line_count", "reordered_lines", "order_count") for m in measures):
+        if all(isinstance(m, str) and m in ("line_count", "reordered_lines", "order_count") for m in measures):
             return self.cells(by, measures, **members)
         return self.slice(None, **members).groupBy(*by).agg(*[measure(m) for m in measures])
 
@@ -216,6 +216,10 @@ class Cube:
         """
         level = reduce(lambda acc, a: acc + (1 - F.grouping(a)), levels[1:],
                        1 - F.grouping(levels[0])).cast("int")
+        if not set(measures) <= {"line_count", "reordered_lines"}:
+            # One order has lines in many groups: distinct counts do not add up.
+            return (self.lines.rollup(*levels).agg(*[measure(m) for m in measures], level.alias("level"))
+                    .select("level", *levels, *measures))
         finest = self.cells(levels, measures)
         return (finest.rollup(*levels)
                 .agg(*[F.sum(m).cast("long").alias(m) for m in measures], level.alias("level"))
@@ -239,10 +243,13 @@ class Cube:
         order_level = [a for a in attrs if a not in line_level]
         names = [F.when(F.grouping(a) == 0, F.lit(a)) for a in attrs]
         parts = []
+        # The star is joined once; coarser reductions add up the finest one.
+        finest = self.lines.groupBy(*order_level, *line_level, "order_id").agg(
+            F.count(F.lit(1)).alias("__lines")).checkpoint()
         for mask in range(1 << len(line_level)):
             kept = [a for i, a in enumerate(line_level) if mask >> i & 1]
-            reduced = self.lines.groupBy(*order_level, *kept, "order_id").agg(
-                F.count(F.lit(1)).alias("__lines"))
+            reduced = finest.groupBy(*order_level, *kept, "order_id").agg(
+                F.sum("__lines").alias("__lines"))
             sets = [[a for a in attrs if a in kept or (a in order_level and sub >> order_level.index(a) & 1)]
                     for sub in range(1 << len(order_level))]
             grouped = reduced.groupingSets(sets, *order_level, *kept).agg(

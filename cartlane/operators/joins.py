@@ -70,14 +70,6 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
             .unionByName(fact_cold.join(dim, key, how)))
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
-    """Semi join: rows of ``df`` whose ``on`` value occurs in ``keys``.
-
-    The keys are never collected to the driver.
-    """
-    return df.join(keys, on, "left_semi")
-
-
 def not_in(child: DataFrame, parent: DataFrame, key: str,
            parent_key: str | None = None) -> DataFrame:
     """SQL ``child.key NOT IN (SELECT parent_key FROM parent)``.

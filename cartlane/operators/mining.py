@@ -106,7 +106,7 @@ def basket_item_sets(lines: DataFrame, popular: DataFrame | None = None,
     """
     kept = lines.where(F.col(item).isNotNull())
     if popular is not None:
-        kept = kept.join(popular.select(F.col("item").alias(item)), item, "left_semi")
+        kept = join_dimension(kept, popular.select(F.col("item").alias(item)), item, "left_semi")
     return kept.groupBy("order_id").agg(F.array_sort(F.collect_set(item)).alias("items"))
 
 

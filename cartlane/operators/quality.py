@@ -86,14 +86,25 @@ FACT_FOREIGN_KEYS = (("user", "user_id", "dim_user"),
 
 
 def fact_orphan_keys(star_tables: dict[str, DataFrame]) -> DataFrame:
-    """``(dimension, key_value)`` once per fact row whose key has no dimension row."""
+    """``(dimension, key_value)`` once per fact row whose key has no dimension row.
+
+    Missing keys are found on the rows counted per key, and each is then
+    repeated as often as it occurs: no fact row meets a dimension.
+    """
     fact = star_tables["fact_orders"]
-    parts = [orphans(fact.select(col), star_tables[dim].select(col), col)
-             .select(F.lit(label).alias("dimension"), F.col(col).cast("long").alias("key_value"))
+    parts = [orphans(_key_counts(fact, col), star_tables[dim].select(col), col)
+             .select(F.lit(label).alias("dimension"), F.col(col).cast("long").alias("key_value"),
+                     F.explode(F.sequence(F.lit(1), F.col("__n"))))
+             .drop("col")
              for label, col, dim in FACT_FOREIGN_KEYS]
     return _union(parts)
 
 
+def _key_counts(df: DataFrame, col: str) -> DataFrame:
+    """Rows per key value; a frequent key is counted before it is shuffled."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def key_profile(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """NULL rows, repeated key values and extra rows for one declared key.
 
@@ -122,19 +133,23 @@ def foreign_key_profile(name: str, child: DataFrame, child_table: str, child_col
                         parent: DataFrame, parent_table: str, parent_col: str) -> DataFrame:
     """Orphan rows (non-NULL, no parent) and NULL rows of one relationship.
 
-    The parent's keys are made distinct before the left join, so repeated
-    parent keys never multiply child rows.
+    The parent's keys are made distinct and the child's rows are counted per
+    key before the left join: repeated parent keys never multiply rows, and a
+    frequent child key is one row.
     """
     keys = (parent.select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull())
             .distinct().withColumn("__found", F.lit(True)))
     c = F.col(child_col)
-    joined = child.select(c).join(keys, c == F.col("__pk"), "left")
+    joined = _key_counts(child, child_col).join(keys, c == F.col("__pk"), "left")
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("__n"))), F.lit(0)).cast("long")
     return joined.agg(
         F.lit(name).alias("constraint_name"), F.lit(child_table).alias("child_table"),
         F.lit(child_col).alias("child_column"), F.lit(parent_table).alias("parent_table"),
         F.lit(parent_col).alias("parent_column"),
-        F.count_if(c.isNotNull() & F.col("__found").isNull()).alias("orphan_rows"),
-        F.count_if(c.isNull()).alias("null_rows"))
+        rows_where(c.isNotNull() & F.col("__found").isNull()).alias("orphan_rows"),
+        rows_where(c.isNull()).alias("null_rows"))
 
 
 def require_no_violations(counts: DataFrame, name_col: str = "constraint_name",

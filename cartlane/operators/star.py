@@ -1,10 +1,9 @@
 """Star-schema build: staged orders, the time dimension, the order-line fact,
 the customer dimension and the flattened product dimension.
 
-Partitioning plan. Staged orders are hash-partitioned by ``order_id`` while
-their copies are removed; the line-to-order join then shuffles only the line
-side, and the per-(order, product) dedupe runs inside the join's partitions
-without another exchange. Customer statistics are aggregated per ``user_id``
+Partitioning plan. Orders and lines meet in one join by ``order_id``, and the
+per-(order, product) dedupe runs inside the join's partitions without another
+exchange. Customer statistics are aggregated per ``user_id``
 on both sides before they are joined. Small lookup tables (time rows, aisles,
 departments) are broadcast after a row-count check.
 """

@@ -6,6 +6,7 @@ published.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.star import Star
+from ..session import warehouse_root
 from ..sources.schemas import RAW_TABLES, STAR_TABLES
+from ..sources.store import TableStore
 from .context import derived_star, open_star
 
 
@@ -30,14 +33,16 @@ def raw_quality_report(star: Star) -> DataFrame:
     """``(check_name, found)`` for each load-time check."""
     raw, staged = star.raw, star.staged_orders
     products = raw["products"]
+    orders = staged.agg(
+        F.count_if(F.col("days_since_prior_order").isNull()).alias("null_gaps"),
+        F.count_if(~F.col("order_hour_of_day").between(0, 23)).alias("bad_hours"),
+        F.count_if(~F.col("order_dow").between(0, 6)).alias("bad_weekdays"))
     checks = [
-        _count(staged.where(F.col("days_since_prior_order").isNull()), "null_gaps"),
+        orders.unpivot([], ["null_gaps", "bad_hours", "bad_weekdays"], "check_name", "found"),
         _count(products.where(Q.is_blank(F.col("product_name"))), "blank_product_names"),
         _count(Q.orphans(products, raw["aisles"], "aisle_id"), "orphan_product_aisles"),
         _count(Q.orphans(products, raw["departments"], "department_id"),
                "orphan_product_departments"),
-        _count(Q.out_of_range(staged, "order_hour_of_day", 0, 23), "bad_hours"),
-        _count(Q.out_of_range(staged, "order_dow", 0, 6), "bad_weekdays"),
         _count(Q.duplicate_keys(raw["order_products_prior"], ["order_id", "product_id"]),
                "repeated_prior_pairs"),
         _count(Q.duplicate_keys(star.order_time_map, ["order_id"]), "multi_time_orders"),
@@ -64,18 +69,18 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([pk_rows, *fk_rows])
 
 
-def primary_key_gate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key profile of the star; raises when any key has a NULL or a repeat."""
-    report = constraint_report(tables).where(F.col("constraint_name").startswith("pk_"))
-    Q.require_no_violations(report)
-    return report
+def publish_gated_star(store: TableStore, tables: dict[str, DataFrame]) -> None:
+    """Publish the star tables together, unless any constraint is violated.
 
-
-def star_constraint_gate(tables: dict[str, DataFrame]) -> DataFrame:
-    """All star constraints; raises :class:`ConstraintViolation` on any violation."""
-    report = constraint_report(tables)
-    Q.require_no_violations(report)
-    return report
+    The tables are written first and checked as written. The report is stored in
+    either case; a violation raises :class:`ConstraintViolation` and leaves the
+    tables that were published before.
+    """
+    staged = [store.stage(name, df) for name, df in tables.items()]
+    written = {p.name: store.read_pending(p, tables[p.name].schema) for p in staged}
+    store.publish("constraint_report", constraint_report(written).coalesce(1))
+    Q.require_no_violations(store.read("constraint_report"))
+    store.commit(*staged)
 
 
 def foreign_key_report(star: Star) -> DataFrame:
@@ -171,5 +176,9 @@ def raw_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_constraint_gates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations per star constraint, as the publish gate sees them."""
-    return constraint_report(open_star(spark, source_dir).tables())
+    """Publish a star that meets every constraint, in an area of its own; violations
+    per constraint, also when publishing was refused."""
+    store = TableStore(spark, warehouse_root(spark, source_dir, "gated-star"))
+    with suppress(Q.ConstraintViolation):
+        publish_gated_star(store, open_star(spark, source_dir).tables())
+    return store.read("constraint_report")

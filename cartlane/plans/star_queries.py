@@ -1,7 +1,7 @@
 """Named queries over the star build and its inputs.
 
 Each function takes a session and the folder of raw order files and returns
-a DataFrame; nothing is written.
+a DataFrame. The four ``build_`` queries of star tables also publish them.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import star as S
 from .context import derived_star, open_star
+from .warehouse import write_star_table
 
 
 def build_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The time dimension: observed (hour, weekday) pairs with key and labels."""
-    return open_star(spark, source_dir).dim_time
+    return write_star_table(spark, source_dir, "dim_time")
 
 
 def build_order_time_map(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -24,17 +25,17 @@ def build_order_time_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-line fact."""
-    return open_star(spark, source_dir).fact_orders
+    return write_star_table(spark, source_dir, "fact_orders")
 
 
 def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension with gap statistics and both segments."""
-    return open_star(spark, source_dir).dim_user
+    return write_star_table(spark, source_dir, "dim_user")
 
 
 def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with their aisle and department names."""
-    return open_star(spark, source_dir).dim_product
+    return write_star_table(spark, source_dir, "dim_product")
 
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ twice. Jobs write below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import (
@@ -21,10 +22,9 @@ from ..functions.labels import (
     trunc_div,
 )
 from ..operators import star as S
-from ..operators.joins import broadcast_if_small
 from ..operators.star import Star
 from ..session import warehouse_root
-from ..sources.raw import RawTables
+from ..sources.raw import RawTables, raw_path
 from ..sources.schemas import (
     DIM_USER_COLUMNS,
     FACT_COLUMNS,
@@ -38,6 +38,10 @@ from . import audits
 
 #: Rows per clustered fact file; each file then covers a narrow user_id range.
 FACT_ROWS_PER_FILE = 2_000_000
+#: Buckets of ``order_id`` in which the incremental fact is stored.
+FACT_BUCKETS = 32
+#: Raised when the star's definitions change, so that stored tables are built again.
+DEFINITION_VERSION = 2
 #: Sort order of the clustered fact: one customer's lines sit together.
 FACT_CLUSTER_KEYS = ["user_id", "order_number", "order_id", "product_id"]
 PRODUCT_CLUSTER_KEYS = ["department_id", "aisle_id", "product_id"]
@@ -63,6 +67,11 @@ def cluster(df: DataFrame, keys: list[str], files: int) -> DataFrame:
     return df.repartitionByRange(files, keys[0]).sortWithinPartitions(*keys)
 
 
+def product_files(raw: RawTables) -> int:
+    """Files of the product dimension: one, unless it outgrows a task."""
+    return raw["products"].count() // FACT_ROWS_PER_FILE + 1
+
+
 # -- staging --------------------------------------------------------------------
 
 def stage_raw(spark: SparkSession, raw: RawTables, store: TableStore) -> dict[str, int]:
@@ -77,6 +86,8 @@ def stage_raw(spark: SparkSession, raw: RawTables, store: TableStore) -> dict[st
         df = raw[table]
         if table == "shop_orders":
             df = S.stage_orders(df)
+        elif "reordered" in df.columns:
+            df = df.withColumn("reordered", F.col("reordered").cast("boolean"))
         pending.append(store.stage(f"staging/{table}", df))
     store.commit(*pending)
     for p in pending:
@@ -86,8 +97,7 @@ def stage_raw(spark: SparkSession, raw: RawTables, store: TableStore) -> dict[st
 
 def staged_raw(spark: SparkSession, store: TableStore) -> RawTables:
     """The committed staging tables as raw tables (orders already deduplicated)."""
-    return RawTables.from_frames(spark, {t: store.read(f"staging/{t}", RAW_SCHEMAS[t])
-                                         for t in RAW_TABLES})
+    return RawTables.from_frames(spark, {t: store.read(f"staging/{t}") for t in RAW_TABLES})
 
 
 # -- the star ---------------------------------------------------------------------
@@ -129,7 +139,7 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
 
     user_p = store.stage("dim_user", S.dim_user(star.staged_orders, fact))
     product_df = star.dim_product
-    product_p = store.stage("dim_product", cluster(product_df, PRODUCT_CLUSTER_KEYS, 1))
+    product_p = store.stage("dim_product", cluster(product_df, PRODUCT_CLUSTER_KEYS, product_files(raw)))
 
     tables = {"fact_orders": fact, "dim_time": dim_time_df,
               "dim_user": store.read_pending(user_p, STAR_SCHEMAS["dim_user"]),
@@ -159,12 +169,27 @@ def published_star(spark: SparkSession, store: TableStore,
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Names, sizes and modification times of the raw files (no content is read)."""
-    paths = [f"{source_dir.rstrip('/')}/{t}.parquet" for t in RAW_TABLES]
+    """What identifies a delivery: its files, the star's definitions and, if the caller
+    sets ``spark.cartlane.delivery``, that name."""
+    named = spark.conf.get("spark.cartlane.delivery", "")
+    files = sorted(delivered_files(spark, source_dir, RAW_TABLES).items())
+    return hashlib.sha1(repr((DEFINITION_VERSION, named, files)).encode("utf-8")).hexdigest()
+
+
+def delivered_files(spark: SparkSession, source_dir: str, tables) -> dict[str, str]:
+    """Length, modification time and row count of each delivered file, by path.
+
+    Row counts come from the files' footers; of delimited text only the rest is known.
+    """
+    paths = [raw_path(spark, source_dir, t) for t in tables]
     meta = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-            .select("path", "length", F.col("modificationTime").cast("long").alias("mtime")))
-    rows = sorted((r.path, r.length, r.mtime) for r in meta.collect())
-    return hashlib.sha1(repr(rows).encode("utf-8")).hexdigest()
+            .select("path", "length", F.col("modificationTime").cast("double").alias("mtime")))
+    footers = [p for p in paths if p.endswith(".parquet")]
+    rows = {}
+    if footers:
+        counted = spark.read.schema("order_id long").parquet(*footers).groupBy(F.col("_metadata.file_path").alias("path")).count()
+        rows = {r["path"].rsplit("/", 2)[-1] + r["path"].rsplit("/", 2)[-2]: r["count"] for r in counted.collect()}
+    return {r.path: f"{r.length} {r.mtime} {rows.get(r.path.rsplit('/', 2)[-1] + r.path.rsplit('/', 2)[-2])}" for r in meta.collect()}
 
 
 def run_warehouse_build(spark: SparkSession, source_dir: str,
@@ -212,10 +237,32 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "table_name string, row_count bigint")
 
 
-def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact as written by the build, clustered by customer, read back."""
+def write_star_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Derive one star table from the staged files, publish it again and read it back.
+
+    A build that this call starts has already written the table.
+    """
+    before = store_for(spark, source_dir).paths(table)
     store = ensure_warehouse(spark, source_dir)
-    return store.read("fact_orders").select(FACT_COLUMNS)
+    if store.paths(table) == before:
+        raw = staged_raw(spark, store)
+        star = Star(raw, orders_staged=True)
+        if table == "fact_orders":
+            files = _range_files(raw["products"], store.row_count(table), FACT_ROWS_PER_FILE)
+            df = cluster(star.fact_orders, FACT_CLUSTER_KEYS, files)
+        elif table == "dim_product":
+            df = cluster(star.dim_product, PRODUCT_CLUSTER_KEYS, product_files(raw))
+        elif table == "dim_user":
+            df = S.dim_user(star.staged_orders, store.read("fact_orders", STAR_SCHEMAS["fact_orders"]))
+        else:
+            df = star.dim_time
+        store.publish(table, df)
+    return store.read(table, STAR_SCHEMAS[table])
+
+
+def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact clustered by customer, and read it back."""
+    return write_star_table(spark, source_dir, "fact_orders").select(FACT_COLUMNS)
 
 
 def layout_report(fact: DataFrame) -> DataFrame:
@@ -236,60 +283,60 @@ def layout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- batch loads ------------------------------------------------------------------
 
-def fact_rows_for_batch(star: Star, batch_lines: DataFrame) -> DataFrame:
-    """Classified lines of one batch against all staged orders and time rows."""
-    return S.classify_lines(batch_lines, star.orders_with_time)
-
+def load_fact_batch(store: TableStore, star: Star, batch: str, batch_lines: DataFrame,
+                    buckets: int = FACT_BUCKETS) -> bool:
+    """Merge one batch of lines into ``fact_incremental``; skip a batch already loaded.
 
-def load_fact_batch(store: TableStore, star: Star, batch: str, batch_lines: DataFrame) -> bool:
-    """Append one batch of lines to ``fact_incremental``; skip a committed batch.
-
-    Rows whose (order, product) is already loaded with an equal or smaller
-    cart position are quarantined as repeats, so the key stays unique.
+    The table is stored in buckets of ``order_id``. Only the buckets that hold an
+    order of the batch are written again, each with one row per (order, product):
+    the one of the smallest cart position. Rows that lose, stored ones included,
+    go to ``fact_quarantine``. The buckets, the quarantined rows and the record of
+    the batch become visible together.
     """
-    if batch in store.loaded_batches("fact_incremental"):
+    if batch in store.loaded_batches("fact_batches"):
         return False
-    classified = fact_rows_for_batch(star, batch_lines)
-    existing = store.read("fact_incremental", STAR_SCHEMAS["fact_orders"]).select(
-        "order_id", "product_id", F.col("add_to_cart_order").alias("__loaded_cart"))
-    if store.exists("fact_incremental"):
-        # Only loaded rows of the batch's orders can collide with it. When the
-        # batch's order ids fit a broadcast, the loaded fact is filtered in
-        # place instead of being shuffled whole for every batch.
-        batch_orders = batch_lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        existing = existing.join(broadcast_if_small(batch_orders), "order_id", "left_semi")
-    checked = classified.join(existing, ["order_id", "product_id"], "left").withColumn(
-        "reason", F.when(F.col("reason").isNull() & F.col("__loaded_cart").isNotNull()
-                         & (F.col("add_to_cart_order").isNull()
-                            | (F.col("add_to_cart_order") >= F.col("__loaded_cart"))),
-                         "repeated_pair").otherwise(F.col("reason")))
-    checked = checked.checkpoint(eager=True)
-    store.append("fact_quarantine", checked.where(F.col("reason").isNotNull())
-                 .select("source", "order_id", "product_id", "add_to_cart_order",
-                         F.col("reordered_raw").alias("reordered"), "reason"), batch)
-    return store.append("fact_incremental",
-                        checked.where(F.col("reason").isNull()).select(FACT_COLUMNS), batch)
-
-
-def read_incremental_fact(store: TableStore) -> DataFrame:
-    """The appended fact; of a key loaded twice the smaller cart position wins."""
-    df = store.read("fact_incremental", STAR_SCHEMAS["fact_orders"])
-    best = F.min(F.struct(F.col("add_to_cart_order").isNull().alias("n"),
-                          "add_to_cart_order", "reordered", *[c for c in FACT_COLUMNS
-                          if c not in ("order_id", "product_id", "add_to_cart_order",
-                                       "reordered")])).alias("b")
-    return (df.groupBy("order_id", "product_id").agg(best)
-            .select("order_id", "product_id", "b.*").select(FACT_COLUMNS))
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+    classified = S.classify_lines(batch_lines, star.orders_with_time).withColumn("bucket", bucket).checkpoint()
+    new = classified.where(F.col("reason").isNull() | (F.col("reason") == "repeated_pair"))
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    stored = [store.read(f"fact_incremental/{b}").withColumn("bucket", F.lit(b))
+              for b in touched if store.exists(f"fact_incremental/{b}")]
+    columns = ["source", *FACT_COLUMNS, "bucket"]
+    pair = Window.partitionBy("order_id", "product_id").orderBy(
+        F.col("add_to_cart_order").asc_nulls_last(), F.col("reordered").asc_nulls_last())
+    rows = reduce(DataFrame.unionByName, [df.select(columns) for df in [new, *stored]])
+    ranked = rows.withColumn("rank", F.row_number().over(pair)).checkpoint()
+    lost = ranked.where("rank > 1").withColumn("reason", F.lit("repeated_pair"))
+    rejected = classified.where(F.col("reason") != "repeated_pair")
+    kept = ranked.where("rank = 1").select(columns)
+    refused = store.stage("fact_quarantine", reduce(DataFrame.unionByName, [
+        df.select("source", "order_id", "product_id", "add_to_cart_order",
+                  F.col("reordered").cast("int").alias("reordered"), "reason") for df in (lost, rejected)]))
+    store.commit(*store.stage_buckets("fact_incremental", kept, "bucket"), appended=(refused,), batch=("fact_batches", batch))
+    return True
+
+
+def read_incremental_fact(store: TableStore, buckets: int = FACT_BUCKETS) -> DataFrame:
+    """The fact as loaded so far: all its buckets."""
+    paths = [path for b in range(buckets) for path in store.paths(f"fact_incremental/{b}")]
+    schema = STAR_SCHEMAS["fact_orders"]
+    if not paths:
+        return store.spark.createDataFrame([], schema).select(FACT_COLUMNS)
+    return store.spark.read.schema(schema).parquet(*paths).select(FACT_COLUMNS)
+
+
+def delivery_store(spark: SparkSession, source_dir: str, area: str) -> TableStore:
+    """A store of its own for each delivery, so that new files never meet old batches."""
+    return store_for(spark, source_dir, f"{area}-{input_fingerprint(spark, source_dir)[:12]}")
 
 
 def fact_incremental_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load prior lines, then append train lines; rerunnable without duplicates."""
     raw = RawTables(spark, source_dir)
     star = Star(raw)
-    store = store_for(spark, source_dir, "incremental")
+    store = delivery_store(spark, source_dir, "incremental")
     for batch, table in (("prior", "order_products_prior"), ("train", "order_products_train")):
-        lines = S.order_lines(raw[table], batch)
-        load_fact_batch(store, star, batch, lines)
+        load_fact_batch(store, star, batch, S.order_lines(raw[table], batch))
     return read_incremental_fact(store)
 
 
@@ -366,15 +413,14 @@ def upsert_dim_user(store: TableStore, batch: str, batch_stats: DataFrame) -> bo
            .unionByName(dim_user_from_user_stats(merged_touched)))
     stats_p = store.stage("user_stats", stats)
     dim_p = store.stage("dim_user", dim)
-    store.commit(stats_p, dim_p)
-    store.append("merged_batches", store.spark.createDataFrame([(batch,)], "batch string"), batch)
+    store.commit(stats_p, dim_p, batch=("merged_batches", batch))
     return True
 
 
 def dim_user_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build dim_user from prior orders, then merge the train and test orders in."""
     star = Star(RawTables(spark, source_dir))
-    store = store_for(spark, source_dir, "user-merge")
+    store = delivery_store(spark, source_dir, "user-merge")
     orders = star.staged_orders
     is_prior = F.col("eval_set") == "prior"
     prior_orders = orders.where(is_prior)
@@ -385,9 +431,7 @@ def dim_user_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         base = user_stats(prior_orders, fact.where(F.col("__prior")).drop("__prior"))
         stats_p = store.stage("user_stats", base)
         dim_p = store.stage("dim_user", dim_user_from_user_stats(store.read_pending(stats_p)))
-        store.commit(stats_p, dim_p)
-        store.append("merged_batches", spark.createDataFrame([("initial",)], "batch string"),
-                     "initial")
+        store.commit(stats_p, dim_p, batch=("merged_batches", "initial"))
     batch_stats = user_stats(later_orders, fact.where(~F.col("__prior")).drop("__prior"))
     upsert_dim_user(store, "train_and_test", batch_stats)
     return store.read("dim_user").select(DIM_USER_COLUMNS)

@@ -36,27 +36,40 @@ def build_session(master: str | None = None, app_name: str = "cartlane",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder that jobs write tables and streaming progress to.
 
-    Jobs write their tables and streaming checkpoints below it, so every
-    executor and a restarted driver see the same files. The setting is read
-    from the session; a job never invents a machine-local folder. When it is
-    unset, the session's ``spark.sql.warehouse.dir`` (the catalog's shared
-    table location) is used instead.
+    It is the one named by ``spark.checkpoint.dir``, or the one given to
+    ``setCheckpointDir``; both stay the same for later sessions. Without either, a
+    cluster has no folder that all machines see, which is an error. A session
+    that runs in one process uses a folder beside its catalog's tables.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
-        if path:
-            path = f"{path.rstrip('/')}/_cartlane_shared"
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for job output")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    context = spark.sparkContext
+    path = shared_root(context.master, spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir(), spark.conf.get("spark.sql.warehouse.dir", None))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
+    return path
+
+
+def shared_root(master: str, setting: str | None, checkpoint_dir: str | None, warehouse_dir: str | None) -> str:
+    """Choose the shared folder from a session's settings."""
+    if setting:
+        return setting.rstrip("/")
+    if checkpoint_dir:  # Spark adds a new folder for each session
+        return checkpoint_dir.rstrip("/").rsplit("/", 1)[0]
+    if warehouse_dir and (master == "local" or master.startswith("local[")):
+        return f"{warehouse_dir.rstrip('/')}/_cartlane_shared"
+    raise RuntimeError("spark.checkpoint.dir is not set: name a folder that all machines can reach")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store its path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def source_name(source_dir: str) -> str:
+    """A delivery folder's full name; one with a scheme (``s3a://``) is taken as it is."""
+    return source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
 
 
 def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse") -> str:
@@ -65,5 +78,5 @@ def warehouse_root(spark: SparkSession, source_dir: str, name: str = "warehouse"
     Distinct inputs get distinct folders, so builds over different data never
     overwrite each other.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(source_name(source_dir).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/cartlane/{name}-{tag}"

@@ -11,16 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
 from .schemas import CSV_SEPARATORS, RAW_SCHEMAS, RAW_TABLES
 
 
 def _guarded_cast(col: str, source: T.DataType, target: T.DataType) -> Column:
-    """Cast ``col`` to ``target``, raising on any non-NULL value that does not fit."""
+    """Cast ``col`` to ``target``, raising on any non-NULL value that does not fit or changes."""
     c = F.col(col)
     if source == target:
         return c
     cast = c.try_cast(target)
-    return F.when(c.isNotNull() & cast.isNull(),
+    changed = c.isNotNull() & cast.isNull()
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        changed |= cast.cast(source) != c  # 15.7 would become 15
+    return F.when(changed,
                   F.raise_error(F.concat(F.lit(f"malformed value in {col}: "),
                                          c.cast("string")))).otherwise(cast).alias(col)
 
@@ -39,10 +43,28 @@ def enforce_schema(df: DataFrame, schema: T.StructType, table: str = "") -> Data
                       for f in schema.fields])
 
 
+def raw_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Where a table was delivered: ``<table>.parquet``, or else ``<table>.csv``."""
+    path = f"{source_dir.rstrip('/')}/{table}.parquet"
+    text = path.removesuffix(".parquet") + ".csv"
+    return text if not path_exists(spark, path) and path_exists(spark, text) else path
+
+
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one raw table stored as Parquet at ``<source_dir>/<table>.parquet``."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    return enforce_schema(df, RAW_SCHEMAS[table], table)
+    """Read one raw table, stored as Parquet or as delimited text."""
+    path = raw_path(spark, source_dir, table)
+    if path.endswith(".csv"):
+        return checked_flags(read_raw_csv(spark, path, table))
+    return checked_flags(enforce_schema(spark.read.parquet(path), RAW_SCHEMAS[table], table))
+
+
+def checked_flags(df: DataFrame) -> DataFrame:
+    """Fail on a ``reordered`` flag that is neither 0 nor 1, if there is one."""
+    if "reordered" not in df.columns:
+        return df
+    flag = F.col("reordered")
+    bad = F.raise_error(F.concat(F.lit("malformed value in reordered: "), flag.cast("string")))
+    return df.withColumn("reordered", F.when(~flag.isin(0, 1), bad).otherwise(flag))
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str, sep: str | None = None,

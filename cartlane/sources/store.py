@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import path_exists
+
 _COMMIT_SCHEMA = ("version string, table_name string, kind string, batch string, "
                   "path string, row_count bigint")
 
@@ -61,15 +63,11 @@ class TableStore:
 
     def _read_log(self) -> list[dict]:
         if self._log is None:
-            try:
+            self._log = []
+            if path_exists(self.spark, f"{self.root}/_log"):
                 df = (self.spark.read.schema(_COMMIT_SCHEMA)
                       .option("recursiveFileLookup", "true").json(f"{self.root}/_log"))
                 self._log = [r.asDict() for r in df.collect()]
-            except Exception as exc:
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    self._log = []
-                else:
-                    raise
         return self._log
 
     def refresh(self) -> None:
@@ -133,10 +131,27 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(pending.path)
 
-    def commit(self, *pending: "Pending") -> None:
-        """Make staged versions visible, all at once (one log record file)."""
-        self._commit_many([(p.version, p.name, "replace", None, p.path, p.row_count)
-                           for p in pending])
+    def commit(self, *pending: "Pending", appended: tuple["Pending", ...] = (),
+               batch: tuple[str, str] | None = None) -> None:
+        """Make staged versions visible, all at once (one log record file).
+
+        ``batch`` names a record and a batch id: it becomes known as loaded in the
+        same moment, and ``appended`` versions are added to their tables under it.
+        """
+        records = [(p.version, p.name, "replace", None, p.path, p.row_count) for p in pending]
+        if batch:
+            records += [(p.version, p.name, "append", batch[1], p.path, p.row_count) for p in appended]
+            records.append((_new_version(), batch[0], "append", batch[1], "", 0))
+        self._commit_many(records)
+
+    def stage_buckets(self, name: str, df: DataFrame, bucket: str) -> list["Pending"]:
+        """Write ``df`` once and return a pending version of ``<name>/<value>`` for each
+        value of ``bucket``, so that a later write can replace some of them."""
+        version = _new_version()
+        path = f"{self._table(name)}/data/{version}"
+        df.write.mode("errorifexists").partitionBy(bucket).parquet(path)
+        sizes = self.spark.read.schema(df.schema).parquet(path).groupBy(bucket).count().collect()
+        return [Pending(f"{name}/{r[0]}", version, f"{path}/{bucket}={r[0]}", r["count"]) for r in sizes]
 
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
         """Append ``df`` as batch ``batch`` unless that batch is already committed.
@@ -200,11 +215,3 @@ class TableStore:
         """``(table_name, row_count)`` for the given tables."""
         return self.spark.createDataFrame(
             [(n, self.row_count(n)) for n in names], "table_name string, row_count bigint")
-
-
-def row_count_frame(spark: SparkSession, counts: dict[str, int],
-                    name_col: str = "table_name") -> DataFrame:
-    """A small ``(name, row_count)`` frame from counts gathered by a job."""
-    return spark.createDataFrame(list(counts.items()), f"{name_col} string, row_count bigint")
-
-

@@ -17,6 +17,8 @@ a pair was seen, so they deduplicate in streaming state.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,13 +66,19 @@ def ingest_lines(spark: SparkSession, streams: list[DataFrame], orders_time: Dat
         stream = stream.unionByName(s)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        # Epochs count from 0 again if the progress is reset; the stream's id does not repeat.
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        if any(not b.startswith(stream_id) for b in store.loaded_batches("landed_lines")):
+            store.commit(store.stage("landed_lines", spark.createDataFrame([], LANDED_SCHEMA)),
+                         store.stage("stream_quarantine", spark.createDataFrame([], QUARANTINE_SCHEMA)))
+        name = f"{stream_id}-{epoch}"
         checked = classify_batch(batch, orders_time).persist()
         store.append("landed_lines", checked.where(F.col("reason").isNull())
                      .select(*[c.split(" ")[0] for c in LANDED_SCHEMA.split(", ")]),
-                     str(epoch))
+                     name)
         store.append("stream_quarantine", checked.where(F.col("reason").isNotNull())
                      .select("source", "order_id", "product_id", "add_to_cart_order",
-                             F.col("reordered_raw").alias("reordered"), "reason"), str(epoch))
+                             F.col("reordered_raw").alias("reordered"), "reason"), name)
         checked.unpersist()
 
     query = (stream.writeStream.foreachBatch(handle)

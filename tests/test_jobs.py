@@ -46,17 +46,28 @@ def test_clustered_fact_files_cover_narrow_user_ranges(spark, scratch):
         "null_product", "unknown_order", "no_time", "repeated_pair"}
 
 
-def test_gate_refuses_bad_keys(spark):
-    tables = {
-        "dim_time": spark.createDataFrame([(1,), (1,)], "time_id int"),
+def star_tables(spark, time_ids):
+    return {
+        "dim_time": spark.createDataFrame([(i,) for i in time_ids], "time_id int"),
         "dim_user": spark.createDataFrame([(1,)], "user_id long"),
         "dim_product": spark.createDataFrame([(1,)], "product_id long"),
         "fact_orders": spark.createDataFrame([(1, 1, 1, 1)],
                                              "order_id long, product_id long, user_id long, "
                                              "time_id int"),
     }
+
+
+def test_gate_publishes_a_clean_star_and_refuses_others(spark, scratch):
+    store = TableStore(spark, f"{scratch}/gated")
     with pytest.raises(Q.ConstraintViolation, match="pk_dim_time=1"):
-        audits.star_constraint_gate(tables)
+        audits.publish_gated_star(store, star_tables(spark, [1, 1]))
+    assert not store.exists("fact_orders")
+    assert {r.constraint_name for r in store.read("constraint_report").where("violations > 0").collect()} == {"pk_dim_time"}
+    audits.publish_gated_star(store, star_tables(spark, [1, 2]))
+    assert store.read("dim_time").count() == 2
+    with pytest.raises(Q.ConstraintViolation, match="fk_fact_time=1"):
+        audits.publish_gated_star(store, star_tables(spark, [3]))
+    assert store.read("dim_time").count() == 2
 
 
 def test_not_in_semantics(spark):
