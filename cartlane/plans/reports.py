@@ -15,7 +15,7 @@ from ..functions.labels import DAY_PART_NAMES, FREQUENCY_SEGMENTS
 from ..operators.cube import Cube
 from ..session import warehouse_root
 from ..sources.store import TableStore
-from .context import open_cube
+from .context import derived_star, open_cube
 
 CUBE_SUMMARY_ATTRIBUTES = ["frequency_category", "reorder_category",
                            "part_of_day_category", "department"]
@@ -272,3 +272,43 @@ def basket_size_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.withColumn(
         "avg_lines_per_order",
         F.col("line_count").cast("double") / F.col("order_count").cast("double"))
+
+
+def aisle_affinity_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much more often than by chance two aisles share a basket, per part of the day.
+
+    Pairs are formed within one basket, which holds each aisle once. Counts per
+    aisle and per part of day are small and meet the pairs by broadcast.
+    """
+    lines = open_cube(spark, source_dir).product_time_lines.where(F.col("aisle").isNotNull())
+    baskets = lines.groupBy("part_of_day_category", "order_id").agg(
+        F.array_sort(F.collect_set("aisle")).alias("aisles")).checkpoint()
+    part = "part_of_day_category"
+    total = baskets.groupBy(part).agg(F.count(F.lit(1)).alias("baskets"))
+    held = baskets.select(part, F.explode("aisles").alias("aisle")).groupBy(part, "aisle").agg(F.count(F.lit(1)).alias("held"))
+    later = F.slice("aisles", F.col("at") + 2, F.size("aisles"))
+    pairs = (baskets.select(part, "aisles", F.posexplode("aisles").alias("at", "aisle_a"))
+             .select(part, "aisle_a", F.explode(later).alias("aisle_b"))
+             .groupBy(part, "aisle_a", "aisle_b").agg(F.count(F.lit(1)).alias("shared_orders")))
+    for side in "ab":
+        pairs = pairs.join(held.select(part, F.col("aisle").alias(f"aisle_{side}"), F.col("held").alias(f"held_{side}")), [part, f"aisle_{side}"])
+    return pairs.join(total, part).select(
+        part, "aisle_a", "aisle_b", "shared_orders",
+        ((F.col("shared_orders") * F.col("baskets")).cast("double") / (F.col("held_a") * F.col("held_b"))).alias("lift"))
+
+
+def churn_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose last gap is more than two standard deviations above their mean gap.
+
+    The condition is decided on whole numbers, from the count, sum and sum of
+    squares of a customer's gaps, so rounding never moves a customer across it.
+    """
+    days = F.col("days_since_prior_order").cast("long")
+    gaps = derived_star(spark, source_dir).staged_orders.where(F.col("user_id").isNotNull() & days.isNotNull())
+    last = F.max(F.when(F.col("order_number").isNotNull(), F.struct("order_number", days.alias("days")))).getField("days")
+    users = gaps.groupBy("user_id").agg(
+        F.count(days).alias("n"), F.sum(days).alias("s"), F.sum(days * days).alias("q"), last.alias("last"))
+    above, spread = F.expr("n * last - s"), F.expr("n * q - s * s")
+    return users.where((above > 0) & (above * above > 4 * spread)).select(
+        "user_id", F.col("last").cast("int").alias("last_gap"), (F.col("s") / F.col("n")).alias("avg_gap"),
+        (F.sqrt(spread.cast("double")) / F.col("n")).alias("sd_gap"))
