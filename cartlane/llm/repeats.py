@@ -76,15 +76,48 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 def _runs(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for part in slices(batch, "text", 1 << 19):
                 data, offsets = text_bytes(part.column("text"))
                 anchor, content, start, count, text = text_runs(data, offsets, length)
                 doc_id, copy = (part.column(c).take(pa.array(text)) for c in ("doc_id", "copy"))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), doc_id, copy, pa.array(start - offsets[text] if len(text) else start, pa.int32()), pa.array(count, pa.int32())], ["anchor", "content", *_PLACE])
+                parts.append(pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), doc_id, copy, pa.array(start - offsets[text] if len(text) else start, pa.int32()), pa.array(count, pa.int32())], ["anchor", "content", *_PLACE]))
+            if parts:
+                yield from _settled(pa.Table.from_batches(parts).combine_chunks()).to_batches()
 
     return run
 
 
+def _places(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    """Document and start of each row, in a form that sorts a null doc_id first."""
+    return [rows.column(c).cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy() for c in _PLACE[:3]]
+
+
+def _settled(runs: pa.Table) -> pa.Table:
+    """Settle runs that repeat another one of the same batch before they are sorted.
+
+    A settled run has a negative count, and an anchor of its own that spreads copies
+    of one text over all tasks. Only the first of equal runs is still to be compared.
+    """
+    anchor, content = runs.column("anchor").to_numpy(), runs.column("content").to_numpy()
+    place = _places(runs)
+    order = np.lexsort((*place[::-1], content, anchor))
+    equal = np.zeros(len(order), dtype=bool)
+    equal[1:] = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    same = np.ones(len(order), dtype=bool)
+    for values in place:
+        same[1:] &= values[order][1:] == values[order][:-1]
+    again = np.zeros(len(order), dtype=bool)
+    again[order[equal & same]] = True
+    settled = np.zeros(len(order), dtype=bool)
+    settled[order[equal & ~same]] = True
+    own = mix(anchor.view(np.uint64) + mix(sum(p.astype(np.uint64) * np.uint64(k) for p, k in zip(place, (1, 3, 5), strict=True)))).view(np.int64)
+    count = runs.column("count").to_numpy()
+    runs = runs.set_column(0, "anchor", pa.array(np.where(settled, own, anchor)))
+    runs = runs.set_column(5, "count", pa.array(np.where(settled, -count, count), pa.int32()))
+    return runs.filter(pa.array(~again))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell repeats of an earlier run from first runs whose anchor has other content too.
 
@@ -106,10 +139,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_shares = anchor[at][1:] == anchor[at][:-1]
         shares = np.append(next_shares, False) | np.append(held_shares, next_shares)
         out = ~first
-        place = np.stack([batch.column(c).fill_null(0).to_numpy() for c in _PLACE[:3]])
+        place = np.stack(_places(batch))
         out[1:] &= first[1:] | (place[:, 1:] != place[:, :-1]).any(axis=0)
         out[at[:-1]] = shares[:-1]
-        held, held_shares = batch.slice(at[-1], 1), bool(shares[-1])
+        count = batch.column("count").to_numpy()
+        settled = count < 0
+        batch = batch.set_column(batch.schema.get_field_index("count"), "count", pa.array(np.abs(count), pa.int32()))
+        out, first = out | settled, first & ~settled
+        held, held_shares = (None, False) if settled[at[-1]] else (batch.slice(at[-1], 1), bool(shares[-1]))
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names[:-1]), pa.array(~first)], names).filter(pa.array(out))
     if held is not None and held_shares:
         yield pa.RecordBatch.from_arrays([*(held.column(c) for c in names[:-1]), pa.array([False])], names)

@@ -46,6 +46,11 @@ def test_equals_brute_force(spark, common):
     assert result(spark, rows, common=common) == brute_force(rows, 100)
 
 
+def test_null_id_comes_first(spark):
+    rows = [(0, "ab cd " * 40, None, None), (None, "ab cd " * 40, None, None), (-(2**40), "xy " * 60, None, None), (None, "xy " * 60, None, None)]
+    assert result(spark, rows) == brute_force(rows, 100)
+
+
 def test_empty_table(spark):
     assert result(spark, []) == []
 
