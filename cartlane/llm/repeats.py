@@ -25,6 +25,8 @@ from .words import mix, slices, span_hashes, text_bytes
 GRAM = 32
 #: Text sorted in one suffix array, unless a single anchor has more.
 SORT_BYTES = 1 << 18
+#: Text within which repeated runs are settled before they are sorted.
+SETTLE_BYTES = 1 << 23
 #: Differing runs of one anchor that are sorted in one task.
 COMMON_ANCHOR = 50_000
 
@@ -75,15 +77,14 @@ def text_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
 def _runs(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", SETTLE_BYTES)):
             parts = []
             for part in slices(batch, "text", 1 << 19):
                 data, offsets = text_bytes(part.column("text"))
                 anchor, content, start, count, text = text_runs(data, offsets, length)
                 doc_id, copy = (part.column(c).take(pa.array(text)) for c in ("doc_id", "copy"))
                 parts.append(pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), doc_id, copy, pa.array(start - offsets[text] if len(text) else start, pa.int32()), pa.array(count, pa.int32())], ["anchor", "content", *_PLACE]))
-            if parts:
-                yield from _settled(pa.Table.from_batches(parts).combine_chunks()).to_batches()
+            yield from _settled(pa.Table.from_batches(parts).combine_chunks()).to_batches()
 
     return run
 
@@ -94,7 +95,7 @@ def _places(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
 
 
 def _settled(runs: pa.Table) -> pa.Table:
-    """Settle runs that repeat another one of the same batch before they are sorted.
+    """Settle runs that repeat another one of the same table before they are sorted.
 
     A settled run has a negative count, and an anchor of its own that spreads copies
     of one text over all tasks. Only the first of equal runs is still to be compared.
