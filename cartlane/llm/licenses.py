@@ -1,16 +1,17 @@
 """Licence notices in documents: fixed phrases, and lines that contain a known notice.
 
-Lines and notices are compared as sets of words. Words are ordered by how many
-documents hold them, rarest first. A line that contains enough of a notice must hold
-one of the notice's rarest words, so only those words open a comparison; the number
-and order of the other known words in the line rule out most of what remains.
+Lines and notices are compared as sets of words. A notice may also be wrapped over
+neighbouring lines of a paragraph. Words are ordered by how many documents hold them,
+rarest first. A paragraph that contains enough of a notice must hold one of the notice's
+rarest words, so only those words open a comparison; the number and order of the other
+known words in the paragraph rule out most of what remains.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,14 +37,19 @@ NOTICES = [
     ("This work is dedicated to the public domain under CC0 1.0", "cc0"),
 ]
 
+#: Words over which a wrapped notice may spread, for each word of it; the rest are comment signs and the like.
+WRAPPED = 2
+
 
 class Notices(NamedTuple):
     """Word hashes of all notices, rarest first, and each notice as positions among them."""
 
     words: np.ndarray
     sets: list[list[int]]
-    #: How many words a line must share with each notice.
+    #: How many words a match must share with each notice.
     needed: list[int]
+    #: How many words a notice may spread over where it is wrapped.
+    longest: list[int]
     #: Notices that a word opens, with its position in them.
     opened: dict[int, list[tuple[int, int]]]
 
@@ -55,7 +61,8 @@ def _hashes(text: str) -> np.ndarray:
 
 def order_notices(texts: Sequence[str], frequency: Counter[int], containment: float) -> Notices:
     """Sort the words of the notices by frequency and choose those that open a comparison."""
-    sets = [set(_hashes(t).tolist()) for t in texts]
+    hashes = [_hashes(t).tolist() for t in texts]
+    sets = [set(h) for h in hashes]
     words = sorted(set().union(*sets), key=lambda w: (frequency[w], w))
     place = {w: i for i, w in enumerate(words)}
     ordered = [sorted(place[w] for w in s) for s in sets]
@@ -64,7 +71,7 @@ def order_notices(texts: Sequence[str], frequency: Counter[int], containment: fl
     for i, (own, need) in enumerate(zip(ordered, needed, strict=True)):
         for position, word in enumerate(own[: len(own) - need + 1]):
             opened.setdefault(word, []).append((i, position))
-    return Notices(np.array(words, dtype=np.uint64), ordered, needed, opened)
+    return Notices(np.array(words, dtype=np.uint64), ordered, needed, [WRAPPED * len(h) for h in hashes], opened)
 
 
 def _lookup(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,19 +99,55 @@ def _document_counts(known: np.ndarray) -> Callable:
     return run
 
 
+def _paragraphs(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each line, and the number of its paragraph; a line without words ends one."""
+    breaks = np.union1d(np.flatnonzero(data == 10) + 1, offsets[:-1])
+    blank = np.diff(np.searchsorted(words.start, np.append(breaks, len(data)))) == 0
+    begins = np.isin(breaks, offsets[:-1])
+    begins[1:] |= blank[:-1]
+    return breaks, np.cumsum(begins)
+
+
+def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int) -> dict[tuple[int, int], int]:
+    """First and last line of each match of a notice in a paragraph, with the number of shared words.
+
+    ``hits`` are position, word and line of the notice's words. A line counts as a whole.
+    Several lines count by ``longest`` consecutive words at most, and only if they share
+    more than any fewer of them.
+    """
+    runs: dict[tuple[int, int], int] = {}
+    latest: dict[int, tuple[int, int]] = {}
+    for at, word, line in hits:
+        latest.pop(word, None)
+        latest[word] = at, line
+        if len(latest) < need:
+            continue
+        for shared, (start, top) in enumerate(reversed(latest.values()), 1):
+            if top != line and at - start >= longest:
+                break
+            if shared >= need:
+                runs[top, line] = max(shared, runs.get((top, line), 0))
+
+    def fewer(top: int, last: int) -> Iterator[int]:
+        return (runs.get((a, b), 0) for a in range(top, last + 1) for b in range(a, last + 1) if (a, b) != (top, last))
+
+    return {run: shared for run, shared in runs.items() if shared > max(fewer(*run), default=0)}
+
+
 def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notices: Notices) -> list[tuple[int, int, int, float]]:
-    """Text, first word of the line, notice and containment for each line that has enough of a notice."""
+    """Text, first word of the first line, notice and containment for each match of a notice."""
     at, found = _lookup(words.hash, notices.words)
-    breaks = np.union1d(np.flatnonzero(data == 10) + 1, offsets[:-1])
+    breaks, paragraphs = _paragraphs(data, offsets, words)
     line = np.searchsorted(breaks, words.start[at], side="right") - 1
-    keys = np.unique(line * len(notices.words) + found)
-    line, found = keys // len(notices.words), keys % len(notices.words)
+    within = paragraphs[line]
+    keys = np.unique(within * len(notices.words) + found)
+    paragraph, known = keys // len(notices.words), keys % len(notices.words)
     opens = np.zeros(len(notices.words), dtype=bool)
     opens[list(notices.opened)] = True
-    first = np.searchsorted(line, np.unique(line[opens[found]]))
+    first = np.searchsorted(paragraph, np.unique(paragraph[opens[known]]))
     out = []
-    for start, own in zip(first.tolist(), line[first].tolist(), strict=True):
-        held = found[start : np.searchsorted(line, own, side="right")].tolist()
+    for start, own in zip(first.tolist(), paragraph[first].tolist(), strict=True):
+        held = known[start : np.searchsorted(paragraph, own, side="right")].tolist()
         tried = set()
         for i, word in enumerate(held):
             for notice, position in notices.opened.get(word, ()):
@@ -114,9 +157,13 @@ def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notic
                 tried.add(notice)
                 if len(held) < need or min(len(held) - i, size - position) < need:
                     continue
-                shared = len(set(held).intersection(notices.sets[notice]))
-                if shared >= need:
-                    word_at = int(np.searchsorted(words.start, breaks[own]))
+                if len(set(held).intersection(notices.sets[notice])) < need:
+                    continue
+                hits = np.arange(*np.searchsorted(within, [own, own + 1]))
+                hits = hits[np.isin(found[hits], notices.sets[notice])]
+                runs = matching_runs(zip(at[hits].tolist(), found[hits].tolist(), line[hits].tolist(), strict=True), need, notices.longest[notice])
+                for (top, _), shared in runs.items():
+                    word_at = int(np.searchsorted(words.start, breaks[top]))
                     out.append((int(np.searchsorted(words.first, word_at, side="right")) - 1, word_at, notice, shared / size))
     return out
 
@@ -160,13 +207,17 @@ def _scanned(phrases: Sequence[tuple[str, str]], labels: Sequence[str], notices:
 def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """Find licence phrases, and every line that holds ``containment`` of a notice's distinct words.
 
+    Neighbouring lines, up to one without words, are also compared together: a notice
+    wrapped over them is found if it spreads over at most twice its number of words. They
+    are a match of their own if they hold more of the notice than any fewer of them.
+
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
     ``phrases`` and ``notices`` are pairs of text and label; texts without words are an error.
 
     Returns a row per document row: ``doc_id``, ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (their smallest and largest position, from
     0; null if none), ``base_labels`` and ``notices`` (``label``, ``first_word`` of the
-    line and ``containment`` of each match). A null or empty text has none. Repeated rows
+    first line and ``containment`` of each match). A null or empty text has none. Repeated rows
     are each returned; other columns are ignored.
     """
     texts = [text for text, _ in notices]

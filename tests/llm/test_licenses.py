@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 
 from cartlane.llm.licenses import NOTICES, PHRASES, scan_licenses
 
@@ -10,8 +11,24 @@ def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def wrapped(lines, notice):
+    """First line and share of each run of lines that holds more of a notice than any fewer of them."""
+    there, size = set(words(notice)), 2 * len(words(notice))
+    begins = [sum(map(len, lines[:i])) for i in range(len(lines) + 1)]
+    own = [w for line in lines for w in line]
+    held = {(i, i): len(there & set(line)) for i, line in enumerate(lines)}
+    for n in range(1, len(lines)):
+        for a in range(len(lines) - n):
+            b = a + n
+            fewer = max(held[a + 1, b], held[a, b - 1])
+            spans = [own[i : min(i + size, begins[b + 1])] for i in range(begins[a], begins[a + 1]) if i + size > begins[b]]
+            held[a, b] = max([fewer, *(len(there & set(s)) for s in spans if all(lines[a : b + 1]))])
+            if held[a, b] > fewer and held[a, b] / len(there) >= 0.8:
+                yield a, held[a, b] / len(there)
+
+
 def brute_force(doc_id, text):
-    """Every phrase at every word, and every line against every notice."""
+    """Every phrase at every word, and every line and run of lines against every notice."""
     own = words(text)
     places = [(i, label) for phrase, label in PHRASES for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()]
     found, at = [], 0
@@ -22,6 +39,8 @@ def brute_force(doc_id, text):
             if share >= 0.8:
                 found.append((label, at, share))
         at += len(words(line))
+    lines = [words(line) for line in (text or "").split("\n")]
+    found += [(label, sum(map(len, lines[:a])), share) for notice, label in NOTICES for a, share in wrapped(lines, notice)]
     starts = [i for i, _ in places]
     return (doc_id, len(own), len(places), min(starts, default=None), max(starts, default=None), sorted({x for _, x in places}), sorted(found))
 
@@ -48,5 +67,19 @@ def test_equals_brute_force(spark):
     assert scanned(spark, rows) == sorted((brute_force(*r[:2]) for r in rows), key=str)
 
 
+def test_wrapped_notices(spark):
+    """Every notice is found whole at any width, also in comments and beside other text, but not across an empty line."""
+    rows, expected = [], {}
+    for notice, label in NOTICES:
+        for width in (20, 40, 80):
+            for sign in ("", "# ", "rem "):
+                lines = textwrap.wrap(notice, width)
+                rows.append((len(rows), "\n".join(sign + line for line in ["Some code.", *lines, "More of it."]), "n", 1))
+                expected[rows[-1][0]] = label
+    found = {r[0]: r[-1] for r in scanned(spark, rows)}
+    assert all((label, 1.0) in {(n[0], n[2]) for n in found[i]} for i, label in expected.items())
+    assert scanned(spark, [(1, "Released under\n\nthe MIT License", "n", 1)])[0][-1] == []
+
+
 def test_empty_table(spark):
     assert scanned(spark, []) == []
