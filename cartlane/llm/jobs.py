@@ -67,10 +67,11 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with the labels they stand for.
 
-    The score is 1 where a phrase stands, else the largest share of a notice that a line holds.
+    Words that resemble several notices count for the one they fit best. The score is 1
+    where a phrase stands, else the largest share of a notice that is held.
     """
     found = scan_licenses(_table(spark, source_dir, "documents"), containment=0.8)
-    labels = F.array_sort(F.array_union("base_labels", F.col("notices.label")))
+    labels = F.array_sort(F.array_union("base_labels", "notice_labels"))
     score = F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0)))
     return found.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base_labels", ",").alias("base_labels"),

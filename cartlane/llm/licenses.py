@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,12 @@ NOTICES = [
     ("Released under the MIT License", "mit"),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "bsd"),
+    ("This work is licensed under the GNU General Public License", "gpl"),
+    ("This work is licensed under the GNU General Public License, version 2", "gpl-2.0"),
     ("This work is licensed under the GNU General Public License, version 3", "gpl-3.0"),
     ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License", "gpl"),
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2.0"),
+    ("Licensed under CC BY 4.0", "cc-by"),
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("Licensed under CC BY-SA 4.0", "cc-by-sa"),
     ("This work is dedicated to the public domain under CC0 1.0", "cc0"),
@@ -54,6 +58,18 @@ class Notices(NamedTuple):
     opened: dict[int, list[tuple[int, int]]]
 
 
+class Match(NamedTuple):
+    """A notice in a text: the first word of its first line, and the closest words that hold what is shared."""
+
+    text: int
+    first_word: int
+    notice: int
+    containment: float
+    shared: int
+    start: int
+    end: int
+
+
 def _hashes(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     return find_words(data, np.array([0, len(data)]), ALPHANUMERIC).hash
@@ -108,14 +124,17 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np
     return breaks, np.cumsum(begins)
 
 
-def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int) -> dict[tuple[int, int], int]:
-    """First and last line of each match of a notice in a paragraph, with the number of shared words.
+def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """First and last line of each match of a notice in a paragraph.
+
+    Each has the number of shared words, and the first and last position of the closest
+    words that hold them.
 
     ``hits`` are position, word and line of the notice's words. A line counts as a whole.
     Several lines count by ``longest`` consecutive words at most, and only if they share
     more than any fewer of them.
     """
-    runs: dict[tuple[int, int], int] = {}
+    runs: dict[tuple[int, int], tuple[int, int, int]] = {}
     latest: dict[int, tuple[int, int]] = {}
     for at, word, line in hits:
         latest.pop(word, None)
@@ -125,17 +144,18 @@ def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int)
         for shared, (start, top) in enumerate(reversed(latest.values()), 1):
             if top != line and at - start >= longest:
                 break
-            if shared >= need:
-                runs[top, line] = max(shared, runs.get((top, line), 0))
+            best, begin, end = runs.get((top, line), (0, 0, 0))
+            if shared >= need and (shared, start - at) > (best, begin - end):
+                runs[top, line] = shared, start, at
 
     def fewer(top: int, last: int) -> Iterator[int]:
-        return (runs.get((a, b), 0) for a in range(top, last + 1) for b in range(a, last + 1) if (a, b) != (top, last))
+        return (runs[a, b][0] for a in range(top, last + 1) for b in range(a, last + 1) if (a, b) in runs and (a, b) != (top, last))
 
-    return {run: shared for run, shared in runs.items() if shared > max(fewer(*run), default=0)}
+    return {run: match for run, match in runs.items() if match[0] > max(fewer(*run), default=0)}
 
 
-def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notices: Notices) -> list[tuple[int, int, int, float]]:
-    """Text, first word of the first line, notice and containment for each match of a notice."""
+def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notices: Notices) -> list[Match]:
+    """Every match of a notice."""
     at, found = _lookup(words.hash, notices.words)
     breaks, paragraphs = _paragraphs(data, offsets, words)
     line = np.searchsorted(breaks, words.start[at], side="right") - 1
@@ -162,9 +182,29 @@ def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notic
                 hits = np.arange(*np.searchsorted(within, [own, own + 1]))
                 hits = hits[np.isin(found[hits], notices.sets[notice])]
                 runs = matching_runs(zip(at[hits].tolist(), found[hits].tolist(), line[hits].tolist(), strict=True), need, notices.longest[notice])
-                for (top, _), shared in runs.items():
+                for (top, _), (shared, begin, end) in runs.items():
                     word_at = int(np.searchsorted(words.start, breaks[top]))
-                    out.append((int(np.searchsorted(words.first, word_at, side="right")) - 1, word_at, notice, shared / size))
+                    text = int(np.searchsorted(words.first, word_at, side="right")) - 1
+                    out.append(Match(text, word_at, notice, shared / size, shared, begin, end))
+    return out
+
+
+def closest_notices(matches: Sequence[Match]) -> set[int]:
+    """Notices of a text's matches, without those whose words belong to a match that fits better.
+
+    That is one with higher containment or, as a short notice may be part of a longer
+    one, with more shared words at the same containment.
+    """
+    def fit(match: Match) -> tuple[float, int]:
+        return match.containment, match.shared
+
+    begin = min((m.start for m in matches), default=0)
+    taken = np.zeros(max((m.end + 1 for m in matches), default=0) - begin, dtype=bool)
+    out = set()
+    for _, equal in groupby(sorted(matches, key=fit, reverse=True), fit):
+        for match in [m for m in equal if not taken[m.start - begin : m.end + 1 - begin].any()]:
+            taken[match.start - begin : match.end + 1 - begin] = True
+            out.add(match.notice)
     return out
 
 
@@ -192,14 +232,16 @@ def _scanned(phrases: Sequence[tuple[str, str]], labels: Sequence[str], notices:
                     text = np.searchsorted(words.first, at, side="right") - 1
                     for i, word in zip(text.tolist(), (at - words.first[text]).tolist(), strict=True):
                         places[i].append((word, label))
-                matches: list[list[dict]] = [[] for _ in range(part.num_rows)]
-                for i, word, notice, share in contained_notices(data, offsets, words, notices):
-                    matches[i].append({"label": labels[notice], "first_word": word - int(words.first[i]), "containment": share})
+                matches: list[list[Match]] = [[] for _ in range(part.num_rows)]
+                for match in contained_notices(data, offsets, words, notices):
+                    matches[match.text].append(match)
+                found = [[{"label": labels[m.notice], "first_word": m.first_word - int(words.first[m.text]), "containment": m.containment} for m in own] for own in matches]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(np.diff(words.first)), pa.array([len(p) for p in places], pa.int64()),
                     pa.array([min(p)[0] if p else None for p in places], pa.int64()), pa.array([max(p)[0] if p else None for p in places], pa.int64()),
-                    pa.array([sorted({label for _, label in p}) for p in places], pa.list_(pa.string())), pa.array(matches, _MATCHES),
-                ], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notices"])
+                    pa.array([sorted({label for _, label in p}) for p in places], pa.list_(pa.string())), pa.array(found, _MATCHES),
+                    pa.array([sorted({labels[n] for n in closest_notices(own)}) for own in matches], pa.list_(pa.string())),
+                ], ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "notices", "notice_labels"])
 
     return run
 
@@ -216,8 +258,9 @@ def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
 
     Returns a row per document row: ``doc_id``, ``n_words``, ``n_base`` (places of
     phrases), ``first_word`` and ``last_word`` (their smallest and largest position, from
-    0; null if none), ``base_labels`` and ``notices`` (``label``, ``first_word`` of the
-    first line and ``containment`` of each match). A null or empty text has none. Repeated rows
+    0; null if none), ``base_labels``, ``notices`` (``label``, ``first_word`` of the first
+    line and ``containment`` of each match) and ``notice_labels`` (labels of the matches,
+    without those whose words fit another notice better). A null or empty text has none. Repeated rows
     are each returned; other columns are ignored.
     """
     texts = [text for text, _ in notices]
@@ -225,5 +268,5 @@ def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
     counts = documents.select("text").mapInArrow(_document_counts(known), "word long, documents long").groupBy("word").sum("documents").collect()
     frequency = Counter({word % (1 << 64): number for word, number in counts})
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, notices array<struct<label:string,first_word:long,containment:double>>"
+    schema = f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, notices array<struct<label:string,first_word:long,containment:double>>, notice_labels array<string>"
     return documents.select("doc_id", "text").mapInArrow(_scanned(phrases, [label for _, label in notices], order_notices(texts, frequency, containment)), schema)

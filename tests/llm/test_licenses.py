@@ -2,6 +2,7 @@ import random
 import re
 import textwrap
 
+from cartlane.llm.jobs import license_notices
 from cartlane.llm.licenses import NOTICES, PHRASES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -81,5 +82,30 @@ def test_wrapped_notices(spark):
     assert scanned(spark, [(1, "Released under\n\nthe MIT License", "n", 1)])[0][-1] == []
 
 
+def test_labels_of_similar_notices(spark):
+    """Words that resemble several notices are labelled by the closest; notices beside each other all count."""
+    expected = {
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "Licensed under CC BY-SA 4.0.": ["cc-by-sa"],
+        "Licensed under CC BY-NC-SA 4.0.": ["cc-by-nc", "cc-by-sa"],
+        "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0.": ["cc-by", "cc-by-nc"],
+        "This work is licensed under the GNU General Public License.": ["gpl"],
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
+        "This work is licensed under the GNU General Public License, version\n3.": ["gpl-3.0"],
+        "Released under the Apache License, Version 2.0.": ["apache-2.0"],
+        "Released under the MIT License. Images: licensed under CC BY-SA 4.0.": ["cc-by-sa", "mit"],
+        "Nothing of the kind.": [],
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert {list(expected)[r.doc_id]: r.notice_labels for r in found} == expected
+
+
+def test_job_labels_only_the_closest_notice(spark, scratch):
+    rows = [(1, "Licensed under CC BY-NC 4.0."), (2, "This work is licensed under the GNU General Public License, version 2.")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert {r.doc_id: r.labels for r in license_notices(spark, scratch).collect()} == {1: "cc-by,cc-by-nc", 2: "gpl,gpl-2.0"}
+
+
 def test_empty_table(spark):
     assert scanned(spark, []) == []
