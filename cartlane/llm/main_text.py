@@ -45,7 +45,7 @@ DEEPEST = 100
 SHORT, LONG = 70, 200
 #: Share of linked characters above which a block is a list of links.
 MOST_LINKED = 0.5
-#: Shares of stop words above which a long block is text, and below which it is not.
+#: Shares of stop words above which a long block is text, and below which it is not. A page below the latter is in another language.
 MANY_STOP_WORDS, FEW_STOP_WORDS = 0.2, 0.02
 
 #: Comments, raw elements, declarations and tags. What is never closed reaches to the end of the page.
@@ -118,21 +118,36 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block) -> bool | None:
+def stop_word_share(text: str) -> float:
+    words = re.findall(r"\w+", text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def in_known_language(texts: list[str]) -> bool:
+    """Whether texts hold stop words; each counts by its length, as some languages have no spaces between words."""
+    return sum(stop_word_share(t) * len(t) for t in texts) >= FEW_STOP_WORDS * sum(map(len, texts))
+
+
+def excluded(block: Block) -> bool:
+    """Whether a block stands in a region without main text, or is a list of links."""
+    return block.outside or block.linked > MOST_LINKED * len("".join(block.text.split()))
+
+
+def first_label(block: Block, known_language: bool) -> bool | None:
     """Whether a block is main text, or None if it is not clear from the block itself.
 
     Long blocks without stop words are lists of names or codes; an article may hold some.
+    In a language whose stop words are not known, long blocks are text.
     """
     size = len(block.text)
-    if block.outside or block.linked > MOST_LINKED * len("".join(block.text.split())):
+    if excluded(block):
         return False
     if size < SHORT:
         return None
-    words = re.findall(r"\w+", block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    share = stop_word_share(block.text)
     if share >= MANY_STOP_WORDS:
         return True
-    return False if size >= LONG and share < FEW_STOP_WORDS and not block.in_article else None
+    return not known_language if size >= LONG and share < FEW_STOP_WORDS and not block.in_article else None
 
 
 def main_text(html: str) -> str:
@@ -140,7 +155,8 @@ def main_text(html: str) -> str:
     blocks = page_blocks(html)
     if any(b.in_article and not b.outside for b in blocks):
         blocks = [b for b in blocks if b.in_article]
-    labels = [first_label(b) for b in blocks]
+    known = all(b.in_article for b in blocks) or in_known_language([b.text for b in blocks if not excluded(b)])
+    labels = [first_label(b, known) for b in blocks]
     if True not in labels:  # a page of short blocks alone: those in no other region are its text
         return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is None)
     decided = [i for i, label in enumerate(labels) if label is not None]

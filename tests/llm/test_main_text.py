@@ -28,6 +28,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("text", [
+    "Дом на холме построила семья каменщиков, и с тех пор он переходит от родителей к детям. " * 3,
+    "山上的房子是由一个石匠家庭建造的，从那时起一直由他们的孩子居住。" * 8,
+])
+def test_long_text_in_other_languages(text):
+    """Made-up text without known stop words is kept; on a page that has some, it is a list."""
+    text = text.strip()
+    menu = f"<div><a href=x>{text}</a></div><nav>{LONG}</nav>"
+    assert main_text(f"{menu}<div><h1>A</h1><p>{text}</p><p>{text}</p></div>") == f"A\n{text}\n{text}"
+    assert main_text(f"<p>{LONG}</p><p>{text}</p>") == LONG
+
+
 def test_long_and_broken_pages_end_soon():
     for html in ("<p" * 200000, "<!--" * 200000, "<a title='" * 100000, "<div>" * 50000 + LONG, f"<p>{LONG}" * 5000):
         main_text(html)
