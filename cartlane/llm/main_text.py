@@ -9,6 +9,7 @@ the nearest decided ones.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -39,8 +40,6 @@ OUTSIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
-#: Open containers among which the partner of an end tag is looked for.
-DEEPEST = 100
 #: Characters below which a block is too short to judge, and from which it may be judged on its own.
 SHORT, LONG = 70, 200
 #: Share of linked characters above which a block is a list of links.
@@ -70,6 +69,7 @@ def page_blocks(html: str) -> list[Block]:
     """Texts between the ends of blocks, with white space and character references resolved."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_names: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -106,12 +106,15 @@ def page_blocks(html: str) -> list[Block]:
         if name not in CONTAINERS:
             continue
         if closing:
-            if any(tag[0] == name for tag in open_tags[-DEEPEST:]):
-                while open_tags.pop()[0] != name:
-                    pass
+            while open_names[name]:
+                last = open_tags.pop()[0]
+                open_names[last] -= 1
+                if last == name:
+                    break
         else:
             _, outside, in_article = open_tags[-1]
             own = name in OUTSIDE or (name == "header" and not in_article) or (name not in ("body", "article", "main") and not OUTSIDE_NAMES.isdisjoint(_names(token[4] or "")))
+            open_names[name] += 1
             open_tags.append((name, outside or own, in_article or name in ("article", "main")))
     add(html[at:])
     close()

@@ -19,6 +19,7 @@ PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><scrip
     (PAGE, f"A & B\n{LONG} More text.\n{SHORT} é two\n{LONG}"),
     (f"<div><p>{LONG}</p><p>{SHORT}</p><ul><li><a href=x>{LONG}</a></li></ul></div>", f"{LONG}\n{SHORT}"),
     (f"{LONG}<script>never closed <p>{LONG}", LONG),
+    (f"<nav>{'<div>' * 150}Menu</nav><p>{LONG}</p>", LONG),
     ("<p>Hi.</p>", "Hi."),
     ("a < b <!-- open", "a < b"),
     ("<nav>x</nav>", ""),
