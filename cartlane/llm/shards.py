@@ -9,6 +9,8 @@ where places are left, which makes the counts equal without cutting a link.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from .storage import saved
 
 #: Rows that one task numbers at a time.
 PIECE_ROWS = 500_000
-#: Rounds after which links that still cross shards are left as they are.
+#: Rounds from which on each further one must bring more copies together, so that moves in circles end.
 ROUNDS = 12
 
 
@@ -96,10 +98,16 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     cells = rows.groupBy("text", first).agg(F.count("*").alias("copies"))
     linked = cells.groupBy("text").agg(F.sum("copies").alias("all")).where("all > 1").select("text")
     cells = saved(cells.join(linked, "text"))
-    for _ in range(ROUNDS):
+    together = -1
+    for number in count(1):
         cells, moves = _moved(cells, shards, total // shards, pieces)
         if not moves:
             break
+        if number >= ROUNDS:
+            copies = F.col("copies").cast("decimal(18,0)")
+            before, together = together, cells.agg(F.sum(copies * copies)).first()[0]
+            if together <= before:
+                break
 
     begin = F.sum("copies").over(Window.partitionBy("text").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     ranges = cells.withColumn("begin", F.coalesce(begin, F.lit(0))).groupBy("text").agg(F.array_sort(F.collect_list(F.struct("begin", "shard"))).alias("ranges"))

@@ -3,6 +3,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from cartlane.llm import shards
 from cartlane.llm.shards import assign_shards
 
 
@@ -44,6 +45,14 @@ def test_all_rows_linked(spark):
     assert sum(len(h) > 1 for h in homes.values()) < 200
 
 
+def test_rounds_go_on_while_copies_come_together(spark, monkeypatch):
+    """Full shards let few copies move in a round, so many rounds are needed."""
+    rows = [(i, f"t{i // 2}", "s", 1) for i in range(800)]
+    monkeypatch.setattr(shards, "ROUNDS", 1)
+    homes = check(rows, placed(spark, rows, 4), 4)
+    assert sum(len(h) > 1 for h in homes.values()) < 100
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, None), (2, "", "s", 1), (None, "a", "s", 1), (3, "b" * 100000, "s", 1), (3, "b" * 100000, "s", 1), (3, "c", "s", 1)]
     check(rows, placed(spark, rows, 40), 40)
