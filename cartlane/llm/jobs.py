@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import join_dimension
 from .byte_pairs import decode, encode, read_ranks
 from .contamination import find_contamination
+from .filter_audit import audit_filters
 from .licenses import scan_licenses
 from .main_text import extract_main_text
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
+from .packing import pack_documents
 from .repeats import remove_repeats
 from .shards import assign_shards
+from .storage import saved
 from .toxicity import held_out, score_toxicity, train_toxicity
 from .url_rules import judge_urls
+from .vector_codes import encode_vectors
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +100,24 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forty shards with equal row counts, in which equal texts stay together."""
     return assign_shards(_table(spark, source_dir, "documents"), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove in each order in which they can be applied, by language."""
+    return audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of all documents in token sequences of length 2048, with a checksum of each piece's ids."""
+    packed = pack_documents(_table(spark, source_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), capacity=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, their errors, and a digest of the codebooks."""
+    coded, books = encode_vectors(_table(spark, source_dir, "embeddings"), keep=("label",))
+    label = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    coded = saved(coded.select("vec_id", "code", "error", label.alias("label")))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book.tolist() for x in entry).encode()).hexdigest()
+    return join_dimension(coded, totals, "label").select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
