@@ -7,12 +7,15 @@ the fullest sequence of one with the emptiest of the other, until one remains.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ CUT = 0.02
 #: Documents of one task when sequences are filled; each task may leave one of them short.
 TASK_DOCUMENTS = 50_000
 
+#: Length of all words together whose tokens a task remembers.
+KNOWN_CHARACTERS = 10_000_000
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
 PACKED = f"{PIECES}, sequence_id long, offset long"
 
@@ -108,22 +114,67 @@ def fill(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return np.array(parts, dtype=np.int64).reshape(-1, 4)
 
 
+class TextTokens:
+    """Token ids of many texts at once.
+
+    If the tokenizer ignores white space and the case of letters, and never joins letters and
+    punctuation, words are encoded on their own, and each distinct word only once.
+    """
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
+        whole, *words = self.encode(["A b,c", "a", "b", ",", "c"])
+        self.apart = whole == b"".join(words)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        new = [word for word in words if word not in self.known]
+        self.characters += sum(map(len, new))
+        if self.characters > KNOWN_CHARACTERS:
+            self.known, new = {}, words
+            self.characters = sum(map(len, new))
+        self.known.update(zip(new, self.encode(new), strict=True))
+        return list(map(self.known.__getitem__, words))
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where those of each text begin and end."""
+        texts = texts.fill_null("")
+        if self.apart:
+            split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2"))
+            words = split.flatten().dictionary_encode()
+            ids, first, used = self.look_up(words.dictionary.to_pylist()), split.offsets.to_numpy(), words.indices
+            first = first - first[0]
+        else:
+            ids, first, used = self.encode(texts.to_pylist()), np.arange(len(texts) + 1), pa.array(np.arange(len(texts)))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), dtype=np.uint32))).take(used)
+        at = lists.offsets.to_numpy()
+        return lists.values.to_numpy(), at[first]
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def _tokens(path: str) -> TextTokens:
+    return TextTokens(path)
 
 
 def _cut(path: str, end_id: int, capacity: int) -> Callable:
     """For ``mapInArrow``: token ids of each text, cut into full sequences and a rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
+        tokens, end = _tokens(path), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], dtype="<u4")
-                    rows += [(doc_id, start, len(cut := ids[start : start + capacity]), len(ids), cut.tobytes()) for start in range(0, len(ids), capacity)]
+                ids, at = tokens.of(part.column("text"))
+                for doc_id, first, last in zip(part.column("doc_id").to_pylist(), at[:-1], at[1:], strict=True):
+                    own = ids[first:last].astype("<u4").tobytes() + end
+                    size = len(own) // 4
+                    rows += [(doc_id, start, min(capacity, size - start), size, own[4 * start : 4 * (start + capacity)]) for start in range(0, size, capacity)]
                 yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "start", "length", "doc_tokens", "token_ids"), row, strict=True)) for row in rows], _PIECES)
 
     return run

@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cartlane.llm.packing import deal, fill, pack_documents
+from cartlane.llm.packing import TextTokens, deal, fill, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -49,6 +50,17 @@ def test_every_token_lies_in_one_piece(spark):
     assert found["sequence_id"].nunique() * 64 < found["length"].sum() * 1.02
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokens_of_words_are_those_of_the_text(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokens, tokenizer = TextTokens(path), Tokenizer.from_file(path)
+    texts = ["skipped", " it 's DON't\x1cstop\xa0now\u2003\u0301e\u0301 ", "ΑΣ Σ\tσ\r\n\n1234\x0b5a6", "", None, "x" * 300 + " 漢字かな 🙂🙂 <|endoftext|> --a..b", " ", "a\u0301 \u0301a İI"]
+    for _ in range(2):
+        ids, at = tokens.of(pa.array(texts).slice(1))
+        for text, first, last in zip(texts[1:], at[:-1], at[1:], strict=True):
+            assert ids[first:last].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_without_documents(spark):
     found = pack_documents(spark.createDataFrame([], "doc_id long, text string"), PATH)
     assert found.count() == 0
