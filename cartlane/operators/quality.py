@@ -184,3 +184,13 @@ def require_foreign_key(child: DataFrame, parent: DataFrame, key: str,
     missing = orphans(child.select(key), parent, key, parent_key).limit(1).count()
     if missing:
         raise ConstraintViolation(f"{name}: child values without a parent in {key}")
+
+
+def overlong_values(df: DataFrame, key: str, column: str, declared: int) -> DataFrame:
+    """Values of a text column longer than declared: ``row_id``, ``text_length``, ``declared_length``.
+
+    Length is counted in UTF-16 units: characters above U+FFFF count two.
+    """
+    length = (F.octet_length(F.encode(F.col(column), "UTF-16BE")) / 2).cast("int")
+    return df.select(F.col(key).alias("row_id"), length.alias("text_length"),
+                     F.lit(declared).alias("declared_length")).where(F.col("text_length") > declared)

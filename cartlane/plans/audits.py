@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ..operators import quality as Q
 from ..operators.star import Star
 from ..session import warehouse_root
-from ..sources.schemas import RAW_TABLES, STAR_TABLES
+from ..sources.schemas import RAW_TABLES, STAR_TABLES, TEXT_LENGTHS
 from ..sources.store import TableStore
-from .context import derived_star, open_star
+from .context import derived_star, open_raw, open_star
 
 
 def _union(frames):
@@ -182,3 +182,15 @@ def star_constraint_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     with suppress(Q.ConstraintViolation):
         publish_gated_star(store, open_star(spark, source_dir).tables())
     return store.read("constraint_report")
+
+
+def overlong_text_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw text values that are longer than their column's declared length."""
+    raw = open_raw(spark, source_dir)
+    found = []
+    for (table, key, column), declared in TEXT_LENGTHS.items():
+        values = Q.overlong_values(raw[table], key, column, declared)
+        if table == "shop_orders":  # orders are sent repeatedly
+            values = values.distinct()
+        found.append(values.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+    return _union(found)

@@ -28,12 +28,13 @@ from ..sources.raw import RawTables, raw_path
 from ..sources.schemas import (
     DIM_USER_COLUMNS,
     FACT_COLUMNS,
+    PRIMARY_KEYS,
     RAW_SCHEMAS,
     RAW_TABLES,
     STAR_SCHEMAS,
     STAR_TABLES,
 )
-from ..sources.store import TableStore
+from ..sources.store import Pending, TableStore
 from . import audits
 
 #: Rows per clustered fact file; each file then covers a narrow user_id range.
@@ -102,23 +103,13 @@ def staged_raw(spark: SparkSession, store: TableStore) -> RawTables:
 
 # -- the star ---------------------------------------------------------------------
 
-def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
-               strict_foreign_keys: bool = False, fact_rows_per_file: int = FACT_ROWS_PER_FILE
-               ) -> dict[str, int]:
-    """Build, gate and publish fact_orders, dim_time, dim_user and dim_product.
+def stage_fact(store: TableStore, star: Star, dim_time_df: DataFrame,
+               fact_rows_per_file: int = FACT_ROWS_PER_FILE) -> tuple[Pending, Pending]:
+    """Write the quarantine and the fact, clustered by customer, without publishing them.
 
-    Steps: time rows; every raw line classified once (kept, or rejected with
-    a reason) and written to staging; the fact from the kept lines, clustered
-    by customer; the customer and product dimensions. The four tables are
-    written as pending versions, their primary keys are gated, and only then
-    are all four committed. Rejected lines go to ``quarantine``. Foreign-key
-    orphans are reported in ``foreign_key_audit``; with
-    ``strict_foreign_keys`` they also block the publish.
+    Every raw line is classified once; the classified lines are stored in staging.
     """
-    star = Star(raw, orders_staged=True)
-    time_p = store.stage("dim_time", star.dim_time)
-    dim_time_df = store.read_pending(time_p, STAR_SCHEMAS["dim_time"])
-
+    raw = star.raw
     orders_time = S.orders_with_time(star.staged_orders, dim_time_df, star.max_broadcast_rows)
     lines = S.all_order_lines(raw["order_products_prior"], raw["order_products_train"],
                               source=True)
@@ -132,9 +123,28 @@ def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
                                .select("source", "order_id", "product_id", "add_to_cart_order",
                                        F.col("reordered_raw").alias("reordered"), "reason"))
     kept = staged_lines.where(F.col("status") == "accepted").select(FACT_COLUMNS)
-    fact_rows = lines_p.row_count
     fact_p = store.stage("fact_orders", cluster(kept, FACT_CLUSTER_KEYS,
-                                                _range_files(kept, fact_rows, fact_rows_per_file)))
+                                                _range_files(kept, lines_p.row_count, fact_rows_per_file)))
+    return quarantine_p, fact_p
+
+
+def build_star(spark: SparkSession, raw: RawTables, store: TableStore,
+               strict_foreign_keys: bool = False, fact_rows_per_file: int = FACT_ROWS_PER_FILE
+               ) -> dict[str, int]:
+    """Build, gate and publish fact_orders, dim_time, dim_user and dim_product.
+
+    Steps: time rows; every raw line classified once (kept, or rejected with
+    a reason) and written to staging; the fact from the kept lines, clustered
+    by customer; the customer and product dimensions. The four tables are
+    written as pending versions, their primary keys are gated, and only then
+    are all four committed. Rejected lines go to ``quarantine``. Foreign-key
+    orphans are reported in ``foreign_key_audit``; with
+    ``strict_foreign_keys`` they also block the publish.
+    """
+    star = Star(raw, orders_staged=True)
+    time_p = store.stage("dim_time", star.dim_time)
+    dim_time_df = store.read_pending(time_p, STAR_SCHEMAS["dim_time"])
+    quarantine_p, fact_p = stage_fact(store, star, dim_time_df, fact_rows_per_file)
     fact = store.read_pending(fact_p, STAR_SCHEMAS["fact_orders"])
 
     user_p = store.stage("dim_user", S.dim_user(star.staged_orders, fact))
@@ -192,10 +202,10 @@ def delivered_files(spark: SparkSession, source_dir: str, tables) -> dict[str, s
     return {r.path: f"{r.length} {r.mtime} {rows.get(r.path.rsplit('/', 2)[-1] + r.path.rsplit('/', 2)[-2])}" for r in meta.collect()}
 
 
-def run_warehouse_build(spark: SparkSession, source_dir: str,
-                        strict_foreign_keys: bool = False) -> tuple[TableStore, dict[str, int]]:
-    """Stage the raw files of ``source_dir`` and build the star."""
-    store = store_for(spark, source_dir)
+def run_warehouse_build(spark: SparkSession, source_dir: str, strict_foreign_keys: bool = False,
+                        store: TableStore | None = None) -> tuple[TableStore, dict[str, int]]:
+    """Stage the raw files of ``source_dir`` and build the star, in the folder's own store by default."""
+    store = store or store_for(spark, source_dir)
     fingerprint = input_fingerprint(spark, source_dir)
     stage_raw(spark, RawTables(spark, source_dir), store)
     counts = build_star(spark, staged_raw(spark, store), store, strict_foreign_keys)
@@ -220,6 +230,28 @@ def ensure_warehouse(spark: SparkSession, source_dir: str) -> TableStore:
 
 # -- named jobs -------------------------------------------------------------------
 
+def star_totals(store: TableStore) -> DataFrame:
+    """Control totals per star table: rows, NULL values, and characters in all its text columns."""
+    totals = []
+    for table in STAR_TABLES:
+        df = store.read(table, STAR_SCHEMAS[table])
+        nulls = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0))
+        length = sum((F.coalesce(F.length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"), F.lit(0))
+        totals.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                             F.coalesce(F.sum(nulls), F.lit(0)).alias("null_count"),
+                             F.coalesce(F.sum(length), F.lit(0)).cast("long").alias("text_length")))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def build_from_text(spark: SparkSession, text_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build the star from a delivery of delimited text files; control totals per star table.
+
+    The whole build runs from the text: a value that does not fit its declared type fails it.
+    Give a ``store`` to replace the tables of an earlier delivery from another folder.
+    """
+    return star_totals(run_warehouse_build(spark, text_dir, store=store)[0])
+
+
 def stage_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the six raw files with declared types into staging; rows per table."""
     store = store_for(spark, source_dir)
@@ -237,32 +269,44 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
                                  "table_name string, row_count bigint")
 
 
-def write_star_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Derive one star table from the staged files, publish it again and read it back.
+def write_star_table(spark: SparkSession, source_dir: str, table: str, *others: str) -> DataFrame:
+    """Derive star tables from the staged files, publish them again and read the first back.
 
-    A build that this call starts has already written the table.
+    Primary keys are checked before anything is published. The fact is written with the
+    quarantine of its rejected lines. A build that this call starts has already done all this.
     """
-    before = store_for(spark, source_dir).paths(table)
+    names = (table, *others)
+    before = {name: store_for(spark, source_dir).paths(name) for name in names}
     store = ensure_warehouse(spark, source_dir)
-    if store.paths(table) == before:
+    if all(store.paths(name) == before[name] for name in names):
         raw = staged_raw(spark, store)
         star = Star(raw, orders_staged=True)
-        if table == "fact_orders":
-            files = _range_files(raw["products"], store.row_count(table), FACT_ROWS_PER_FILE)
-            df = cluster(star.fact_orders, FACT_CLUSTER_KEYS, files)
-        elif table == "dim_product":
-            df = cluster(star.dim_product, PRODUCT_CLUSTER_KEYS, product_files(raw))
-        elif table == "dim_user":
-            df = S.dim_user(star.staged_orders, store.read("fact_orders", STAR_SCHEMAS["fact_orders"]))
-        else:
-            df = star.dim_time
-        store.publish(table, df)
+        pending: list[Pending] = []
+        for name in names:
+            if name == "fact_orders":
+                pending += stage_fact(store, star, store.read("dim_time", STAR_SCHEMAS["dim_time"]))
+            elif name == "dim_product":
+                pending.append(store.stage(name, cluster(star.dim_product, PRODUCT_CLUSTER_KEYS, product_files(raw))))
+            elif name == "dim_user":
+                fact = store.read("fact_orders", STAR_SCHEMAS["fact_orders"])
+                pending.append(store.stage(name, S.dim_user(star.staged_orders, fact)))
+            else:
+                pending.append(store.stage(name, star.dim_time))
+        publish_checked(store, *pending)
     return store.read(table, STAR_SCHEMAS[table])
 
 
+def publish_checked(store: TableStore, *pending: Pending) -> None:
+    """Publish written tables together, unless one of them repeats its primary key or leaves it NULL."""
+    for written in pending:
+        if written.name in PRIMARY_KEYS:
+            audits.Q.require_primary_key(store.read_pending(written), PRIMARY_KEYS[written.name], written.name)
+    store.commit(*pending)
+
+
 def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the fact clustered by customer, and read it back."""
-    return write_star_table(spark, source_dir, "fact_orders").select(FACT_COLUMNS)
+    """Write the fact clustered by customer and the products by department; read the fact back."""
+    return write_star_table(spark, source_dir, "fact_orders", "dim_product").select(FACT_COLUMNS)
 
 
 def layout_report(fact: DataFrame) -> DataFrame:

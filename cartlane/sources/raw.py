@@ -67,25 +67,39 @@ def checked_flags(df: DataFrame) -> DataFrame:
     return df.withColumn("reordered", F.when(~flag.isin(0, 1), bad).otherwise(flag))
 
 
+#: How text values are quoted. Line breaks within quotes belong to the value.
+TEXT_FORMAT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_raw_csv(spark: SparkSession, path: str, table: str, sep: str | None = None,
-                 quote: str = "") -> DataFrame:
+                 quote: str = '"') -> DataFrame:
     """Read one raw table delivered as delimited UTF-8 text with a header row.
 
     Columns are taken by position with the declared schema; an empty field is
-    NULL and a malformed value fails the read (``FAILFAST``). Files carry no
-    quote character unless ``quote`` is given.
+    NULL and a malformed value fails the read (``FAILFAST``). Values may be quoted, a quote
+    within them doubled; with ``quote=""`` quotes are ordinary characters.
+
+    A table with text columns may hold line breaks, so each of its files is read by one
+    task: deliver a large one in several files. Files of numbers are split as usual.
+    """
+    text = any(field.dataType == T.StringType() for field in RAW_SCHEMAS[table])
+    return (spark.read.schema(RAW_SCHEMAS[table]).options(**TEXT_FORMAT)
+            .option("sep", sep or CSV_SEPARATORS[table])
+            .option("mode", "FAILFAST")
+            .option("multiLine", str(bool(text and quote)).lower())
+            .option("quote", quote).csv(path))
+
+
+def write_raw_csv(df: DataFrame, path: str, table: str) -> None:
+    """Write one raw table as delimited text that :func:`read_raw_csv` reads back unchanged.
+
+    NULL and the empty string both become an empty field, which is read as NULL.
     """
-    reader = (spark.read.schema(RAW_SCHEMAS[table])
-              .option("header", "true")
-              .option("sep", sep or CSV_SEPARATORS[table])
-              .option("encoding", "UTF-8")
-              .option("mode", "FAILFAST")
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false")
-              .option("quote", quote))
-    if quote:
-        reader = reader.option("escape", quote)
-    return reader.csv(path)
+    columns = [F.when(F.col(field.name) != "", F.col(field.name)).alias(field.name)
+               if field.dataType == T.StringType() else F.col(field.name) for field in RAW_SCHEMAS[table]]
+    (df.select(columns).write.options(**TEXT_FORMAT).option("sep", CSV_SEPARATORS[table])
+     .option("quoteAll", "false").csv(path))
 
 
 class RawTables:

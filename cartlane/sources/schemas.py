@@ -39,6 +39,14 @@ CSV_SEPARATORS = {
     "order_products_prior": ",", "order_products_train": ",",
 }
 
+#: Declared lengths of the raw text columns, in UTF-16 units, with each table's id column.
+TEXT_LENGTHS = {
+    ("departments", "department_id", "department"): 100,
+    ("aisles", "aisle_id", "aisle"): 100,
+    ("products", "product_id", "product_name"): 255,
+    ("shop_orders", "order_id", "eval_set"): 10,
+}
+
 ORDER_COLUMNS = RAW_SCHEMAS["shop_orders"].fieldNames()
 LINE_COLUMNS = RAW_SCHEMAS["order_products_prior"].fieldNames()
 

@@ -5,8 +5,11 @@ import pytest
 from cartlane.plans import (
     approximate,
     audits,
+    histories,
+    layouts,
     learned,
     mining_jobs,
+    recommendations,
     reports,
     star_queries,
     streaming_jobs,
@@ -18,11 +21,11 @@ from .compare import assert_same
 from .conftest import data_dir
 
 MODULES = [reports, star_queries, audits, mining_jobs, warehouse, streaming_jobs,
-           approximate, learned]
+           approximate, learned, recommendations, histories, layouts]
 ORDERED = {"time_pairs"}
 # Queries whose result is allowed to be empty on some data.
 MAY_BE_EMPTY = {"user_orders", "user_fact_lines", "duplicate_order_time_rows",
-                "orphan_products", "invalid_order_weekdays", "invalid_order_hours"}
+                "orphan_products", "overlong_text_values", "invalid_order_weekdays", "invalid_order_hours"}
 
 
 def query(name):
