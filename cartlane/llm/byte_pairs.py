@@ -46,6 +46,8 @@ IN_LETTERS, IN_NUMBERS, IN_OTHER, IN_SPACE, BLANK, TWO_LEFT, ONE_LEFT, WHOLE = r
 
 #: Pieces remembered by a worker.
 CACHED_PIECES = 1 << 20
+#: Bytes of the longest piece that is remembered.
+LONGEST_CACHED = 100
 #: Bytes up to which a piece is merged without a heap.
 SHORT_PIECE = 100
 _LANE = 256
@@ -198,19 +200,21 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def encode_batch(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[int, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def encode_batch(data: np.ndarray, offsets: np.ndarray, ranks: dict[bytes, int], known: dict[bytes, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, and the offsets of each text's ids."""
     start = piece_starts(data, offsets)
     end = np.append(start[1:], len(data))
-    names, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+    _, where, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
     text = data.tobytes()
     merged = []
-    for name, a, b in zip(names.tolist(), start[where].tolist(), end[where].tolist(), strict=True):
-        if (ids := known.get(name)) is None:
-            ids = merge_piece(text[a:b], ranks)
+    for a, b in zip(start[where].tolist(), end[where].tolist(), strict=True):
+        piece = text[a:b]
+        if (ids := known.get(piece)) is None:
+            ids = merge_piece(piece, ranks)
             if len(known) >= CACHED_PIECES:
                 known.clear()
-            known[name] = ids
+            if len(piece) <= LONGEST_CACHED:
+                known[piece] = ids
         merged.append(ids)
     sizes = np.array([len(m) for m in merged], dtype=np.int64)
     flat = np.array([i for m in merged for i in m], dtype=np.uint32)
@@ -225,7 +229,7 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def _encoded(ranks: dict[bytes, int]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, offsets = encode_batch(*text_bytes(part.column("text")), ranks, known)

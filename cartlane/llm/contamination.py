@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import ALPHANUMERIC, Words, filter_texts, find_words, mix, slices, text_bytes
+from .words import ALPHANUMERIC, LOWER, Words, filter_texts, find_words, mix, slices, text_bytes
 
 #: Benchmark text whose windows are sent to the executors at once.
 BENCHMARK_BYTES = 16 << 20
@@ -34,6 +34,15 @@ class Patterns(NamedTuple):
     #: The items that hold window ``i`` are ``items[owner[i] : owner[i + 1]]``.
     owner: np.ndarray
     items: np.ndarray
+    #: Where window ``i`` begins among the benchmark's words, and all these words.
+    first: np.ndarray
+    text: list[bytes]
+
+
+def word_texts(data: np.ndarray, words: Words, at: range | None = None) -> list[bytes]:
+    """Bytes of words, with A-Z lower-cased."""
+    at = at if at is not None else range(len(words.start))
+    return [LOWER[data[words.start[i] : words.end[i]]].tobytes() for i in at]
 
 
 def _blocks(words: np.ndarray, size: int, at: np.ndarray) -> np.ndarray:
@@ -43,13 +52,18 @@ def _blocks(words: np.ndarray, size: int, at: np.ndarray) -> np.ndarray:
 
 def build_patterns(items: pa.Table, window: int) -> list[Patterns]:
     """Tables for the windows of ``items``, by length; a shorter item is one window."""
-    words = find_words(*text_bytes(items.column("text")), ALPHANUMERIC)
+    data, offsets = text_bytes(items.column("text"))
+    words = find_words(data, offsets, ALPHANUMERIC)
+    text = word_texts(data, words)
     by_length: dict[int, dict[bytes, set[int]]] = {}
+    first: dict[bytes, int] = {}
     for i in range(items.num_rows):
         own = words.hash[words.first[i] : words.first[i + 1]]
         size = min(window, len(own))
         for start in range(len(own) - size + 1 if size else 0):
-            by_length.setdefault(size, {}).setdefault(own[start : start + size].tobytes(), set()).add(i)
+            name = own[start : start + size].tobytes()
+            by_length.setdefault(size, {}).setdefault(name, set()).add(i)
+            first.setdefault(name, int(words.first[i]) + start)
     out = []
     for size, found in by_length.items():
         table = np.frombuffer(b"".join(found), dtype=np.uint64).reshape(-1, size)
@@ -61,7 +75,7 @@ def build_patterns(items: pa.Table, window: int) -> list[Patterns]:
             np.minimum.at(shift, _blocks(table.ravel(), block, np.arange(len(table)) * size + at) % np.uint64(TABLE), size - block - at)
         owners = list(found.values())
         owners = [sorted(owners[i]) for i in order.tolist()]
-        out.append(Patterns(table[order], ending[order], shift, np.append(0, np.cumsum([len(o) for o in owners])), np.concatenate(owners)))
+        out.append(Patterns(table[order], ending[order], shift, np.append(0, np.cumsum([len(o) for o in owners])), np.concatenate(owners), np.array([first[name] for name in found])[order], text))
     return out
 
 
@@ -89,12 +103,19 @@ def search(words: np.ndarray, patterns: Patterns) -> tuple[np.ndarray, np.ndarra
     return start[at], window
 
 
-def _occurrences(words: Words, patterns: Patterns) -> tuple[np.ndarray, ...]:
-    """Text, first word, end and window of each occurrence that lies within one text."""
+def _occurrences(data: np.ndarray, words: Words, patterns: Patterns) -> tuple[np.ndarray, ...]:
+    """Text, first word, end and window of each occurrence that lies within one text.
+
+    Word hashes find them, and the words themselves confirm them.
+    """
     start, window = search(words.hash, patterns)
-    end = start + patterns.words.shape[1]
+    size = patterns.words.shape[1]
+    end = start + size
     text = np.searchsorted(words.first, start, side="right") - 1
     inside = end <= words.first[text + 1]
+    first = patterns.first[window]
+    for i in np.flatnonzero(inside).tolist():
+        inside[i] = word_texts(data, words, range(start[i], end[i])) == patterns.text[first[i] : first[i] + size]
     return text[inside], start[inside], end[inside], window[inside]
 
 
@@ -107,10 +128,11 @@ def _searched(patterns: list[Patterns], names: list[str], last: bool) -> Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = find_words(*text_bytes(part.column("text")), ALPHANUMERIC)
+                data, offsets = text_bytes(part.column("text"))
+                words = find_words(data, offsets, ALPHANUMERIC)
                 spans, items = part.column("spans").to_pylist(), part.column("items").to_pylist()
                 for table in patterns:
-                    for i, a, b, w in zip(*(x.tolist() for x in _occurrences(words, table)), strict=True):
+                    for i, a, b, w in zip(*(x.tolist() for x in _occurrences(data, words, table)), strict=True):
                         first = int(words.first[i])
                         spans[i].append({"start": a - first, "end": b - first})
                         items[i] += [names[o] for o in table.items[table.owner[w] : table.owner[w + 1]]]
@@ -153,7 +175,7 @@ def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
             words = find_words(data, offsets, ALPHANUMERIC)
             out = np.ones(len(offsets) - 1, dtype=bool)
             for table in patterns:
-                out[_occurrences(words, table)[0]] = False
+                out[_occurrences(data, words, table)[0]] = False
             return out
 
         return wanted

@@ -31,7 +31,7 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def document_families(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
-    return near_duplicates(_table(spark, source_dir, "documents"), words=2, percent=80)
+    return near_duplicates(_table(spark, source_dir, "documents"), words=2, percent=80).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

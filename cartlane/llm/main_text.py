@@ -40,6 +40,12 @@ OUTSIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 
+#: Words that say nothing about a region, as in ``left-sidebar`` or ``comments-area``.
+NEUTRAL_NAMES = frozenset(
+    "area bar block bottom box buttons column container content group header inner item items left links list main page post posts primary right "
+    "row section secondary site slot small top unit wrap wrapper".split()
+)
+
 #: Characters below which a block is too short to judge, and from which it may be judged on its own.
 SHORT, LONG = 70, 200
 #: Share of linked characters above which a block is a list of links.
@@ -61,8 +67,16 @@ class Block(NamedTuple):
     in_article: bool
 
 
-def _names(attributes: str) -> set[str]:
-    return {n for found in _NAMES.findall(attributes) for n in re.split(r"[^a-z0-9]+", "".join(found).lower())}
+def named_outside(attributes: str) -> bool:
+    """Whether a class, id or role names a region without main text.
+
+    All words of a name must fit: ``sidebar-left`` is such a region, ``with-sidebar`` is not.
+    """
+    for name in " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | NEUTRAL_NAMES:
+            return True
+    return False
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -113,7 +127,7 @@ def page_blocks(html: str) -> list[Block]:
                     break
         else:
             _, outside, in_article = open_tags[-1]
-            own = name in OUTSIDE or (name == "header" and not in_article) or (name not in ("body", "article", "main") and not OUTSIDE_NAMES.isdisjoint(_names(token[4] or "")))
+            own = name in OUTSIDE or (name == "header" and not in_article) or (name not in ("body", "main") and named_outside(token[4] or ""))
             open_names[name] += 1
             open_tags.append((name, outside or own, in_article or name in ("article", "main")))
     add(html[at:])
@@ -131,19 +145,20 @@ def in_known_language(texts: list[str]) -> bool:
     return sum(stop_word_share(t) * len(t) for t in texts) >= FEW_STOP_WORDS * sum(map(len, texts))
 
 
-def excluded(block: Block) -> bool:
-    """Whether a block stands in a region without main text, or is a list of links."""
-    return block.outside or block.linked > MOST_LINKED * len("".join(block.text.split()))
+def link_lists(blocks: list[Block]) -> list[bool]:
+    """Which blocks are lists of links: those that are mostly linked, in an article only next to another."""
+    linked = [b.linked > MOST_LINKED * len("".join(b.text.split())) for b in blocks]
+    return [own and (not b.in_article or before or after) for b, own, before, after in zip(blocks, linked, [False, *linked], [*linked[1:], False], strict=False)]
 
 
-def first_label(block: Block, known_language: bool) -> bool | None:
+def first_label(block: Block, is_list: bool, known_language: bool) -> bool | None:
     """Whether a block is main text, or None if it is not clear from the block itself.
 
     Long blocks without stop words are lists of names or codes; an article may hold some.
     In a language whose stop words are not known, long blocks are text.
     """
     size = len(block.text)
-    if excluded(block):
+    if is_list:
         return False
     if size < SHORT:
         return None
@@ -154,12 +169,16 @@ def first_label(block: Block, known_language: bool) -> bool | None:
 
 
 def main_text(html: str) -> str:
-    """Main blocks of a page, in order, one per line."""
-    blocks = page_blocks(html)
-    if any(b.in_article and not b.outside for b in blocks):
+    """Main blocks of a page, in order, one per line.
+
+    Regions without main text take no part, so what stands between them keeps its neighbours.
+    """
+    blocks = [b for b in page_blocks(html) if not b.outside]
+    if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
-    known = all(b.in_article for b in blocks) or in_known_language([b.text for b in blocks if not excluded(b)])
-    labels = [first_label(b, known) for b in blocks]
+    lists = link_lists(blocks)
+    known = all(b.in_article for b in blocks) or in_known_language([b.text for b, is_list in zip(blocks, lists, strict=True) if not is_list])
+    labels = [first_label(b, is_list, known) for b, is_list in zip(blocks, lists, strict=True)]
     if True not in labels:  # a page of short blocks alone: those in no other region are its text
         return "\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is None)
     decided = [i for i, label in enumerate(labels) if label is not None]

@@ -18,6 +18,7 @@ import pyarrow as pa
 BATCH_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_PRIME, _ROOT = (1 << 31) - 1, 1_234_567_891
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -78,6 +79,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(inverse)
 
 
+@lru_cache(maxsize=1)
+def _residues(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a number and of its inverse, modulo a prime."""
+
+    def of(base: int) -> np.ndarray:
+        steps = np.ones(size, dtype=np.uint64)
+        known = 1
+        while known < size:
+            steps[known : 2 * known] = steps[:known][: size - known] * np.uint64(pow(base, known, _PRIME)) % np.uint64(_PRIME)
+            known *= 2
+        return steps
+
+    return of(_ROOT), of(pow(_ROOT, -1, _PRIME))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -89,12 +105,25 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte range; equal content gives equal hashes."""
+    """64-bit hash of each byte range; equal content gives equal hashes.
+
+    Two sums are mixed: one modulo 2^64, in which some long regular ranges would meet, and
+    one modulo a prime, in which they do not.
+    """
     size = 1 << max(16, int(len(data)).bit_length())
     power, inverse = _powers(size)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+    first = (total[end] - total[start]) * inverse[start]
+
+    power, inverse = _residues(size)
+    prime = np.uint64(_PRIME)
+    for at in range(0, len(data), 1 << 24):  # so many products of 39 bits add up to 63 bits
+        part = slice(at, at + (1 << 24))
+        np.cumsum(data[part] * power[part][: len(data[part])], out=total[1:][part])
+        total[1:][part] += total[at] % prime
+    second = (total[end] + prime * (total[start] // prime + np.uint64(1)) - total[start]) % prime * inverse[start] % prime
+    return mix(first + mix(second) + (end - start).astype(np.uint64))
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> Words:

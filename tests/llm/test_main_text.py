@@ -21,6 +21,13 @@ PAGE = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><scrip
     (f"{LONG}<script>never closed <p>{LONG}", LONG),
     (f"<nav>{'<div>' * 150}Menu</nav><p>{LONG}</p>", LONG),
     ("<p>Hi.</p>", "Hi."),
+    # The article in a plain element, and a reader's comment in an article of its own.
+    (f"<div><p>{LONG}</p><p>{SHORT}</p></div><article class='comment'><p>{LONG} I agree.</p></article>", f"{LONG}\n{SHORT}"),
+    (f'<div class="content with-sidebar"><p>{LONG}</p></div><div class="sidebar-left"><p>{LONG}</p></div>', LONG),
+    (f'<article><section id="search-methods"><p>{LONG}</p></section></article>', LONG),
+    (f"<article><p>{LONG}</p><div class=ad><p>Buy</p><p>now</p></div><p>{SHORT}</p><p>Yes.</p><div class=ad>Buy</div></article>", f"{LONG}\n{SHORT}\nYes."),
+    (f"<article><p>{LONG}</p><p><a href=x>{LONG}</a> So.</p><p>{LONG}</p></article>", f"{LONG}\n{LONG} So.\n{LONG}"),
+    (f"<article><p>{LONG}</p><ul><li><a href=x>More of this</a><li><a href=y>And this</a></ul></article>", LONG),
     ("a < b <!-- open", "a < b"),
     ("<nav>x</nav>", ""),
     ("", ""),
