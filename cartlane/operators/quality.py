@@ -14,8 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..sources.schemas import PRIMARY_KEYS
-from .joins import orphans
+from .joins import join_dimension, orphans
 
 
 class ConstraintViolation(RuntimeError):
@@ -88,15 +89,16 @@ FACT_FOREIGN_KEYS = (("user", "user_id", "dim_user"),
 def fact_orphan_keys(star_tables: dict[str, DataFrame]) -> DataFrame:
     """``(dimension, key_value)`` once per fact row whose key has no dimension row.
 
-    Missing keys are found on the rows counted per key, and each is then
-    repeated as often as it occurs: no fact row meets a dimension.
+    Missing keys are found on the rows counted per key. They then pick their fact rows,
+    which are never gathered by key, however many share one.
     """
     fact = star_tables["fact_orders"]
-    parts = [orphans(_key_counts(fact, col), star_tables[dim].select(col), col)
-             .select(F.lit(label).alias("dimension"), F.col(col).cast("long").alias("key_value"),
-                     F.explode(F.sequence(F.lit(1), F.col("__n"))))
-             .drop("col")
-             for label, col, dim in FACT_FOREIGN_KEYS]
+    shared_dir(fact.sparkSession)
+    parts = []
+    for label, col, dim in FACT_FOREIGN_KEYS:
+        missing = orphans(_key_counts(fact, col), star_tables[dim].select(col), col).select(col).checkpoint()
+        rows = join_dimension(fact.select(col), missing, col, "left_semi")
+        parts.append(rows.select(F.lit(label).alias("dimension"), F.col(col).cast("long").alias("key_value")))
     return _union(parts)
 
 
@@ -152,6 +154,27 @@ def foreign_key_profile(name: str, child: DataFrame, child_table: str, child_col
         rows_where(c.isNull()).alias("null_rows"))
 
 
+def fact_key_profiles(star_tables: dict[str, DataFrame]) -> DataFrame:
+    """:func:`foreign_key_profile` of all the fact's foreign keys, from one scan of the fact."""
+    keys = F.explode(F.array(*(F.struct(F.lit(label).alias("label"), F.col(col).cast("long").alias("key"))
+                               for label, col, _ in FACT_FOREIGN_KEYS)))
+    fact = star_tables["fact_orders"]
+    counts = fact.select(keys.alias("__k")).select("__k.*").groupBy("label", "key").agg(F.count(F.lit(1)).alias("__n"))
+    # A relationship without rows is reported too.
+    names = fact.sparkSession.createDataFrame(
+        [(label, f"fk_fact_{label}", "fact_orders", col, dim, col, 0) for label, col, dim in FACT_FOREIGN_KEYS],
+        "label string, constraint_name string, child_table string, child_column string, parent_table string, "
+        "parent_column string, __n long")
+    counts = counts.unionByName(names.select("label", F.lit(None).cast("long").alias("key"), "__n"))
+    parents = _union([star_tables[dim].select(F.lit(label).alias("label"), F.col(col).cast("long").alias("key"))
+                      .where(F.col("key").isNotNull()).distinct() for label, col, dim in FACT_FOREIGN_KEYS])
+    found = counts.join(parents.withColumn("__found", F.lit(True)), ["label", "key"], "left").groupBy("label").agg(
+        F.sum(F.when(F.col("key").isNotNull() & F.col("__found").isNull(), F.col("__n")).otherwise(0)).alias("orphan_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("__n")).otherwise(0)).alias("null_rows"))
+    return found.join(F.broadcast(names.drop("__n")), "label").select(
+        "constraint_name", "child_table", "child_column", "parent_table", "parent_column", "orphan_rows", "null_rows")
+
+
 def require_no_violations(counts: DataFrame, name_col: str = "constraint_name",
                           value_col: str = "violations") -> None:
     """Raise :class:`ConstraintViolation` when any row has a non-zero count."""

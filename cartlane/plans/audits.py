@@ -61,12 +61,8 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
                                                       "fact_orders")})
     pk_rows = pks.select(F.concat(F.lit("pk_"), F.col("table_name")).alias("constraint_name"),
                          (F.col("null_rows") + F.col("extra_rows")).alias("violations"))
-    fact = tables["fact_orders"]
-    fk_rows = [Q.foreign_key_profile(f"fk_fact_{label}", fact, "fact_orders", col,
-                                     tables[dim], dim, col)
-               .select("constraint_name", F.col("orphan_rows").alias("violations"))
-               for label, col, dim in Q.FACT_FOREIGN_KEYS]
-    return _union([pk_rows, *fk_rows])
+    fk_rows = Q.fact_key_profiles(tables).select("constraint_name", F.col("orphan_rows").alias("violations"))
+    return pk_rows.unionByName(fk_rows)
 
 
 def publish_gated_star(store: TableStore, tables: dict[str, DataFrame]) -> None:
@@ -97,10 +93,7 @@ def foreign_key_report(star: Star) -> DataFrame:
         Q.foreign_key_profile("fk_line_order", lines, "order_products", "order_id",
                               star.staged_orders, "shop_orders", "order_id"),
     ]
-    parts += [Q.foreign_key_profile(f"fk_fact_{label}", tables["fact_orders"], "fact_orders",
-                                    col, tables[dim], dim, col)
-              for label, col, dim in Q.FACT_FOREIGN_KEYS]
-    return _union(parts)
+    return _union([*parts, Q.fact_key_profiles(tables)])
 
 
 # -- named queries ------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import mining as M
 from ..operators.joins import join_dimension
 from ..operators.star import Star
-from ..session import warehouse_root
+from ..session import shared_dir, warehouse_root
 from ..sources.store import TableStore
 from .context import open_star
 
@@ -53,9 +53,15 @@ class Prepared:
 
 
 def prepare(lines: DataFrame, params: MiningParams) -> Prepared:
-    """Sample, prune to popular items and build one item set per basket."""
+    """Sample, prune to popular items and build one item set per basket.
+
+    The sample and the popular items are read several times, so they are saved first.
+    """
+    shared_dir(lines.sparkSession)
     sampled = M.sample_baskets(lines, params.sample_size, params.seed)
-    popular = (M.popular_items(sampled, params.more_than, params.item)
+    if params.sample_size is not None:
+        sampled = sampled.checkpoint()
+    popular = (M.popular_items(sampled, params.more_than, params.item).checkpoint()
                if params.more_than is not None else None)
     baskets = M.basket_item_sets(sampled, popular, params.item)
     return Prepared(lines, sampled, popular, baskets)

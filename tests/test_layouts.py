@@ -46,3 +46,14 @@ def test_later_writes_store_the_quarantine_and_the_products_too(spark):
     warehouse.write_clustered_fact(spark, data_dir("odd"))
     store.refresh()
     assert all(store.paths(table) != before[table] for table in tables)
+
+
+def test_missing_key_with_very_many_rows_is_listed_once_per_row(spark):
+    keys = {"user_id": 1, "product_id": 1, "time_id": 1}
+    fact = spark.range(3_000_000).select(*(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.lit(value)).alias(c) if c == "product_id" else F.lit(value).alias(c)
+                                           for c, value in keys.items()))
+    tables = {"fact_orders": fact} | {dim: spark.createDataFrame([(1,)], f"{col} long") for _, col, dim in Q.FACT_FOREIGN_KEYS}
+    missing = Q.fact_orphan_keys(tables)
+    assert [tuple(r) for r in missing.groupBy("dimension", "key_value").count().collect()] == [("product", 7, 1_000_000)]
+    profiles = {r.constraint_name: (r.orphan_rows, r.null_rows) for r in Q.fact_key_profiles(tables).collect()}
+    assert profiles == {"fk_fact_product": (1_000_000, 0), "fk_fact_user": (0, 0), "fk_fact_time": (0, 0)}
