@@ -3,11 +3,15 @@ and the time until customers come back."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import frequency_category, reorder_category
-from .joins import DEFAULT_BROADCAST_ROWS, join_dimension
+from ..session import shared_dir
+from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_dimension
+from .mining import min_count
 from .star import GAP
 
 
@@ -124,3 +128,46 @@ def return_curves(staged_orders: DataFrame, fact: DataFrame, dim_product: DataFr
     so_far = Window.partitionBy("aisle_id").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
     staying = F.collect_list(1 - F.col("returned") / F.col("at_risk")).over(so_far)
     return curve.withColumn("share_away", F.aggregate(staying, F.lit(1.0), lambda product, share: product * share))
+
+
+def uptake_sequences(fact: DataFrame, more_than: int = 50, min_support=0.01) -> DataFrame:
+    """Sequences of products that many customers first bought one order after another.
+
+    Only a customer's first purchase of each product counts, and products first bought in
+    the same order do not follow each other. Returns ``products``, ``customers`` who follow
+    the sequence (more than ``more_than``, and at least ``min_support`` of all) and
+    ``support``. Sequences may have any length from two.
+
+    Sequences grow by one product at a time. Each step keeps only the customers of frequent
+    ones, and adds only products that often follow the last one.
+    """
+    shared_dir(fact.sparkSession)
+    firsts = known_history(fact).groupBy("user_id", "product_id").agg(
+        F.min(F.struct("order_number", "order_id")).alias("placed")).checkpoint()
+    customers = firsts.select("user_id").distinct().count()
+    least = max(more_than + 1, min_count(min_support, customers))
+
+    def frequent(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least).checkpoint()
+
+    bought = join_dimension(firsts, frequent(firsts, "product_id").select("product_id"), "product_id", "left_semi").checkpoint()
+    following = bought.select("user_id", F.col("product_id").alias("next"), F.col("placed").alias("next_placed"))
+    later = F.col("next_placed") > F.col("placed")
+    chains = bought.select("user_id", F.array("product_id").alias("products"), F.col("product_id").alias("last"), "placed")
+    pairs, found = None, []
+    while True:
+        if pairs is None:
+            grown = chains.join(following, "user_id").where(later)
+        else:
+            grown = chains.join(broadcast_if_small(pairs), "last").join(following, ["user_id", "next"]).where(later)
+        grown = grown.select("user_id", F.concat("products", F.array("next")).alias("products"),
+                             F.col("next").alias("last"), F.col("next_placed").alias("placed"))
+        kept = frequent(grown, "products")
+        if kept.isEmpty():
+            break
+        found.append(kept)
+        chains = join_dimension(grown, kept.select("products"), "products", "left_semi").checkpoint()
+        if pairs is None:
+            pairs = kept.select(F.col("products")[0].alias("last"), F.col("products")[1].alias("next"))
+    counted = reduce(DataFrame.unionByName, found or [kept])
+    return counted.select("products", "customers", (F.col("customers") / F.lit(max(customers, 1))).alias("support"))

@@ -37,3 +37,8 @@ def aisle_return_curves(spark: SparkSession, source_dir: str) -> DataFrame:
     star = open_star(spark, source_dir)
     return H.return_curves(star.staged_orders, star.fact_orders, star.dim_product, star.max_broadcast_rows,
                            star.row_counts.get("dim_product"))
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences in which many customers take up products, one order after another."""
+    return H.uptake_sequences(open_star(spark, source_dir).fact_orders)

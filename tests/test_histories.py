@@ -1,5 +1,8 @@
 """Order histories: segments over time, curves with open cases, and the next gap."""
 
+import random
+from itertools import permutations
+
 from pyspark.sql import functions as F
 
 from cartlane.operators import histories as H
@@ -55,3 +58,25 @@ def test_too_few_customers_fall_back_to_their_mean(spark):
     assert {(r.user_id, r.label, r.mean_gap, r.last_gap) for r in training.collect()} == {(u, 12.0, 7.5, 9.0) for u in range(5)}
     assert L.choose_gap_predictor(training) == ("mean_gap", {})
     assert L.gap_features(orders.where(F.col("order_number") == 1)).count() == 0
+
+
+def test_sequences_equal_trying_every_order(spark):
+    rng = random.Random(3)
+    rows = [(u, n, 10 * u + n, p) for u in range(60) for n in range(1, 6) for p in {int(rng.expovariate(0.5)) for _ in range(3)}]
+    rows += [(None, 1, 1, 0), (900, None, 2, 1), (901, 1, 9010, 77)]
+    first = {}
+    for user, number, order, product in rows:
+        if user is not None and number is not None:
+            placed = first.setdefault(user, {})
+            placed[product] = min(placed.get(product, (number, order)), (number, order))
+    expected = {}
+    for size in range(2, 9):
+        for sequence in permutations(range(8), size) if size < 5 or expected.get(size - 1) else ():
+            n = sum(all(a in own and b in own and own[a] < own[b] for a, b in zip(sequence, sequence[1:], strict=False)) for own in first.values())
+            if n > 4 and n >= 0.1 * len(first):
+                expected.setdefault(size, {})[sequence] = n
+    fact = spark.createDataFrame(rows, "user_id long, order_number int, order_id long, product_id long")
+    found = H.uptake_sequences(fact, more_than=4, min_support=0.1).collect()
+    assert {tuple(r.products): r.customers for r in found} == {s: n for own in expected.values() for s, n in own.items()}
+    assert all(r.support == r.customers / len(first) for r in found) and len(expected) > 1
+    assert H.uptake_sequences(fact.limit(0)).collect() == []
