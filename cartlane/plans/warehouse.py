@@ -52,7 +52,7 @@ def store_for(spark: SparkSession, source_dir: str, area: str = "warehouse") ->
     return TableStore(spark, warehouse_root(spark, source_dir, area))
 
 
-def _range_files(df: DataFrame, rows: int, rows_per_file: int) -> int:
+def range_files(df: DataFrame, rows: int, rows_per_file: int) -> int:
     """Files for ``rows`` rows: by size, but never fewer than the shuffle width,
     so the write itself stays parallel on small inputs."""
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -124,7 +124,7 @@ def stage_fact(store: TableStore, star: Star, dim_time_df: DataFrame,
                                        F.col("reordered_raw").alias("reordered"), "reason"))
     kept = staged_lines.where(F.col("status") == "accepted").select(FACT_COLUMNS)
     fact_p = store.stage("fact_orders", cluster(kept, FACT_CLUSTER_KEYS,
-                                                _range_files(kept, lines_p.row_count, fact_rows_per_file)))
+                                                range_files(kept, lines_p.row_count, fact_rows_per_file)))
     return quarantine_p, fact_p
 
 

@@ -5,8 +5,8 @@ visible only when a small commit record is written after the data job has
 succeeded, so a stop part way leaves no partial table, and a rerun simply
 commits a newer version. Appends are recorded per batch id: a batch that is
 already committed is skipped, and an interrupted batch is written again
-under a new attempt. Nothing is deleted: superseded versions stay on disk
-until an operator removes them.
+under a new attempt. Superseded versions stay on disk until an operator removes
+them, or until :meth:`TableStore.remove_old_versions` is asked to.
 
 Layout::
 
@@ -57,6 +57,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[dict] | None = None
+        self._written: set[str] = set()
 
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -100,6 +101,7 @@ class TableStore:
         """Write a new version; the row count is observed during the write itself."""
         version = _new_version()
         path = f"{self._table(name)}/data/{version}"
+        self._written.add(path)
         observation = Observation(f"rows-{version}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         writer = counted.write.mode("errorifexists")
@@ -211,6 +213,27 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def remove_old_versions(self, *names: str) -> list[str]:
+        """Remove all versions of these tables but the committed ones, unfinished writes included.
+
+        Only folders that this object has written are removed. Those of earlier runs are
+        returned: they are left to an operator.
+        """
+        left = []
+        for name in names:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self._table(name)}/data")
+            files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            current = {path.rsplit("/", 1)[1] for path in self.paths(name)}
+            for version in files.listStatus(folder) if files.exists(folder) else []:
+                path = f"{self._table(name)}/data/{version.getPath().getName()}"
+                if version.getPath().getName() in current:
+                    continue
+                if path in self._written:
+                    files.delete(version.getPath(), True)
+                else:
+                    left.append(path)
+        return left
+
     def summary(self, names) -> DataFrame:
         """``(table_name, row_count)`` for the given tables."""
         return self.spark.createDataFrame(
