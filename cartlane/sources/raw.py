@@ -83,12 +83,15 @@ def read_raw_csv(spark: SparkSession, path: str, table: str, sep: str | None = N
     A table with text columns may hold line breaks, so each of its files is read by one
     task: deliver a large one in several files. Files of numbers are split as usual.
     """
+    return (spark.read.schema(RAW_SCHEMAS[table])
+            .options(**text_options(table, sep, quote)).csv(path))
+
+
+def text_options(table: str, sep: str | None = None, quote: str = '"') -> dict[str, str]:
+    """Reader options for one raw table as delimited text; malformed values fail the read."""
     text = any(field.dataType == T.StringType() for field in RAW_SCHEMAS[table])
-    return (spark.read.schema(RAW_SCHEMAS[table]).options(**TEXT_FORMAT)
-            .option("sep", sep or CSV_SEPARATORS[table])
-            .option("mode", "FAILFAST")
-            .option("multiLine", str(bool(text and quote)).lower())
-            .option("quote", quote).csv(path))
+    return {**TEXT_FORMAT, "sep": sep or CSV_SEPARATORS[table], "mode": "FAILFAST", "quote": quote,
+            "multiLine": str(bool(text and quote)).lower()}
 
 
 def write_raw_csv(df: DataFrame, path: str, table: str) -> None:
