@@ -138,8 +138,9 @@ def uptake_sequences(fact: DataFrame, more_than: int = 50, min_support=0.01) ->
     the sequence (more than ``more_than``, and at least ``min_support`` of all) and
     ``support``. Sequences may have any length from two.
 
-    Sequences grow by one product at a time. Each step keeps only the customers of frequent
-    ones, and adds only products that often follow the last one.
+    Sequences grow by one product at a time. A longer one is tried only if it is frequent
+    without its first and without its last product, and only for customers who follow it
+    without the last. Rows name sequences by number; their products are kept once, aside.
     """
     shared_dir(fact.sparkSession)
     firsts = known_history(fact).groupBy("user_id", "product_id").agg(
@@ -151,23 +152,27 @@ def uptake_sequences(fact: DataFrame, more_than: int = 50, min_support=0.01) ->
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least).checkpoint()
 
     bought = join_dimension(firsts, frequent(firsts, "product_id").select("product_id"), "product_id", "left_semi").checkpoint()
-    following = bought.select("user_id", F.col("product_id").alias("next"), F.col("placed").alias("next_placed"))
-    later = F.col("next_placed") > F.col("placed")
-    chains = bought.select("user_id", F.array("product_id").alias("products"), F.col("product_id").alias("last"), "placed")
-    pairs, found = None, []
-    while True:
-        if pairs is None:
-            grown = chains.join(following, "user_id").where(later)
-        else:
-            grown = chains.join(broadcast_if_small(pairs), "last").join(following, ["user_id", "next"]).where(later)
-        grown = grown.select("user_id", F.concat("products", F.array("next")).alias("products"),
-                             F.col("next").alias("last"), F.col("next_placed").alias("placed"))
-        kept = frequent(grown, "products")
-        if kept.isEmpty():
-            break
-        found.append(kept)
-        chains = join_dimension(grown, kept.select("products"), "products", "left_semi").checkpoint()
-        if pairs is None:
-            pairs = kept.select(F.col("products")[0].alias("last"), F.col("products")[1].alias("next"))
-    counted = reduce(DataFrame.unionByName, found or [kept])
+    later = bought.select("user_id", F.col("product_id").alias("next"), F.col("placed").alias("next_placed"))
+    steps = (bought.withColumnRenamed("product_id", "last").join(later, "user_id").where("next_placed > placed")
+             .select("user_id", "last", "next").checkpoint())
+    # A sequence's start is it without its last product, its rest is it without its first.
+    found = [frequent(steps, "last", "next").select(
+        F.monotonically_increasing_id().alias("id"), F.array("last", "next").alias("products"),
+        F.col("last").alias("start"), F.col("next").alias("rest"), "next", "customers").checkpoint()]
+    pairs = found[0].select(F.col("start").alias("last"), "next", "id")
+    steps = steps.join(broadcast_if_small(pairs), ["last", "next"]).checkpoint()
+    chains, steps = steps.select("user_id", "id", F.col("next").alias("last")), steps.drop("id")
+    while not found[-1].isEmpty():
+        known = found[-1]
+        ends = known.select(F.col("start").alias("rest"), F.col("id").alias("new_rest"), F.col("next").alias("new_next"))
+        tried = known.join(ends, "rest").select(
+            F.monotonically_increasing_id().alias("new_id"), F.concat("products", F.array("new_next")).alias("products"),
+            "id", F.col("new_rest").alias("rest"), F.col("new_next").alias("next")).checkpoint()
+        grown = (chains.join(steps, ["user_id", "last"]).join(broadcast_if_small(tried.select("id", "next", "new_id")), ["id", "next"])
+                 .select("user_id", F.col("new_id").alias("id"), F.col("next").alias("last")).checkpoint())
+        kept = frequent(grown, "id")
+        chains = join_dimension(grown, kept.select("id"), "id", "left_semi")
+        found.append(tried.withColumnRenamed("id", "start").withColumnRenamed("new_id", "id").join(kept, "id")
+                     .select(known.columns).checkpoint())
+    counted = reduce(DataFrame.unionByName, found)
     return counted.select("products", "customers", (F.col("customers") / F.lit(max(customers, 1))).alias("support"))
