@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.labels import (
     frequency_category,
@@ -22,6 +23,7 @@ from ..functions.labels import (
     trunc_div,
 )
 from ..operators import star as S
+from ..operators.joins import join_dimension
 from ..operators.star import Star
 from ..session import warehouse_root
 from ..sources.raw import RawTables, raw_path
@@ -39,8 +41,8 @@ from . import audits
 
 #: Rows per clustered fact file; each file then covers a narrow user_id range.
 FACT_ROWS_PER_FILE = 2_000_000
-#: Buckets of ``order_id`` in which the incremental fact is stored.
-FACT_BUCKETS = 32
+#: The incremental fact also keeps the line table that each row came from.
+STORED_FACT = T.StructType([T.StructField("source", T.StringType()), *STAR_SCHEMAS["fact_orders"]])
 #: Raised when the star's definitions change, so that stored tables are built again.
 DEFINITION_VERSION = 2
 #: Sort order of the clustered fact: one customer's lines sit together.
@@ -327,46 +329,46 @@ def layout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- batch loads ------------------------------------------------------------------
 
-def load_fact_batch(store: TableStore, star: Star, batch: str, batch_lines: DataFrame,
-                    buckets: int = FACT_BUCKETS) -> bool:
+def load_fact_batch(store: TableStore, star: Star, batch: str, batch_lines: DataFrame) -> bool:
     """Merge one batch of lines into ``fact_incremental``; skip a batch already loaded.
 
-    The table is stored in buckets of ``order_id``. Only the buckets that hold an
-    order of the batch are written again, each with one row per (order, product):
-    the one of the smallest cart position. Rows that lose, stored ones included,
-    go to ``fact_quarantine``. The buckets, the quarantined rows and the record of
-    the batch become visible together.
+    Of each (order, product) pair the row of the smallest cart position stays. Stored rows
+    are compared only where the batch holds lines of their order. The new rows are appended;
+    only if one of them takes the place of a stored row is the table written anew. Rows that
+    lose, stored ones included, go to ``fact_quarantine``. All this becomes visible together
+    with the record of the batch.
     """
     if batch in store.loaded_batches("fact_batches"):
         return False
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-    classified = S.classify_lines(batch_lines, star.orders_with_time).withColumn("bucket", bucket).checkpoint()
-    new = classified.where(F.col("reason").isNull() | (F.col("reason") == "repeated_pair"))
-    touched = [r[0] for r in new.select("bucket").distinct().collect()]
-    stored = [store.read(f"fact_incremental/{b}").withColumn("bucket", F.lit(b))
-              for b in touched if store.exists(f"fact_incremental/{b}")]
-    columns = ["source", *FACT_COLUMNS, "bucket"]
+    columns = ["source", *FACT_COLUMNS]
+    stored = store.read("fact_incremental", STORED_FACT)
+    classified = S.classify_lines(batch_lines, star.orders_with_time).checkpoint()
+    new = classified.where(F.col("reason").isNull() | (F.col("reason") == "repeated_pair")).select(columns)
+    orders = new.select("order_id").distinct()
+    rivals = join_dimension(stored, orders, "order_id", "left_semi").select(columns)
     pair = Window.partitionBy("order_id", "product_id").orderBy(
-        F.col("add_to_cart_order").asc_nulls_last(), F.col("reordered").asc_nulls_last())
-    rows = reduce(DataFrame.unionByName, [df.select(columns) for df in [new, *stored]])
-    ranked = rows.withColumn("rank", F.row_number().over(pair)).checkpoint()
+        F.col("add_to_cart_order").asc_nulls_last(), F.col("reordered").asc_nulls_last(), F.desc("stored"))
+    ranked = (new.withColumn("stored", F.lit(False)).unionByName(rivals.withColumn("stored", F.lit(True)))
+              .withColumn("rank", F.row_number().over(pair)).checkpoint())
     lost = ranked.where("rank > 1").withColumn("reason", F.lit("repeated_pair"))
     rejected = classified.where(F.col("reason") != "repeated_pair")
-    kept = ranked.where("rank = 1").select(columns)
     refused = store.stage("fact_quarantine", reduce(DataFrame.unionByName, [
         df.select("source", "order_id", "product_id", "add_to_cart_order",
                   F.col("reordered").cast("int").alias("reordered"), "reason") for df in (lost, rejected)]))
-    store.commit(*store.stage_buckets("fact_incremental", kept, "bucket"), appended=(refused,), batch=("fact_batches", batch))
+    kept = ranked.where("rank = 1")
+    if lost.where("stored").isEmpty():
+        added = store.stage("fact_incremental", kept.where("NOT stored").select(columns))
+        store.commit(appended=(added, refused), batch=("fact_batches", batch))
+    else:
+        others = join_dimension(stored, orders, "order_id", "left_anti").select(columns)
+        whole = store.stage("fact_incremental", others.unionByName(kept.select(columns)))
+        store.commit(whole, appended=(refused,), batch=("fact_batches", batch))
     return True
 
 
-def read_incremental_fact(store: TableStore, buckets: int = FACT_BUCKETS) -> DataFrame:
-    """The fact as loaded so far: all its buckets."""
-    paths = [path for b in range(buckets) for path in store.paths(f"fact_incremental/{b}")]
-    schema = STAR_SCHEMAS["fact_orders"]
-    if not paths:
-        return store.spark.createDataFrame([], schema).select(FACT_COLUMNS)
-    return store.spark.read.schema(schema).parquet(*paths).select(FACT_COLUMNS)
+def read_incremental_fact(store: TableStore) -> DataFrame:
+    """The fact as loaded so far."""
+    return store.read("fact_incremental", STORED_FACT).select(FACT_COLUMNS)
 
 
 def delivery_store(spark: SparkSession, source_dir: str, area: str) -> TableStore:

@@ -146,15 +146,6 @@ class TableStore:
             records.append((_new_version(), batch[0], "append", batch[1], "", 0))
         self._commit_many(records)
 
-    def stage_buckets(self, name: str, df: DataFrame, bucket: str) -> list["Pending"]:
-        """Write ``df`` once and return a pending version of ``<name>/<value>`` for each
-        value of ``bucket``, so that a later write can replace some of them."""
-        version = _new_version()
-        path = f"{self._table(name)}/data/{version}"
-        df.write.mode("errorifexists").partitionBy(bucket).parquet(path)
-        sizes = self.spark.read.schema(df.schema).parquet(path).groupBy(bucket).count().collect()
-        return [Pending(f"{name}/{r[0]}", version, f"{path}/{bucket}={r[0]}", r["count"]) for r in sizes]
-
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
         """Append ``df`` as batch ``batch`` unless that batch is already committed.
 

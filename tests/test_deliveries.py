@@ -63,6 +63,10 @@ def test_incremental_fact_keeps_one_stored_row(spark, scratch):
         assert warehouse.load_fact_batch(store, star, batch, lines(spark, (batch, 1, 9, position, True, 1)))
     assert not warehouse.load_fact_batch(store, star, "c", lines(spark, ("c", 1, 9, 4, True, 1)))
     assert [r.add_to_cart_order for r in warehouse.read_incremental_fact(store).collect()] == [3]
+    written = store.paths("fact_incremental")
+    assert warehouse.load_fact_batch(store, star, "d", lines(spark, ("d", 1, 8, 1, True, 1)))
+    assert store.paths("fact_incremental")[:-1] == written  # a new product is only added
+    assert sorted(r.product_id for r in warehouse.read_incremental_fact(store).collect()) == [8, 9]
     refused = store.read("fact_quarantine").collect()
     assert sorted((r.source, r.add_to_cart_order, r.reordered, r.reason) for r in refused) == [("a", 5, 1, "repeated_pair"), ("c", 4, 1, "repeated_pair")]
 
