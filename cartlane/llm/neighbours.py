@@ -4,6 +4,10 @@ Vectors are cut in two halves, and each half is assigned to the nearest of a few
 centroids of its own. The two centroids name a vector's cell. A query visits cells
 by the summed distance to their centroids, nearest first, until they hold enough
 vectors; only those are compared with it.
+
+The number of cells grows with the square root of the table. Cells that share their
+left centroid are compared together, in groups whose size the table's also sets, so
+a query is sent to a group once, not to each of its cells.
 """
 
 from __future__ import annotations
@@ -21,8 +25,10 @@ from .storage import saved
 
 #: Vectors the index is fitted on, and those among them that measure recall.
 SAMPLE, TRIALS = 20_000, 300
-#: Rows of one cell, and queries, that meet in one group.
-CELL_ROWS, CELL_QUERIES = 20_000, 5_000
+#: Groups that share out the rows, the most rows of one, and the queries that meet them there.
+GROUPS, GROUP_ROWS, GROUP_QUERIES = 256, 200_000, 50_000
+#: Distances that are computed at once.
+STEP = 1 << 18
 
 
 class Codebooks(NamedTuple):
@@ -106,49 +112,94 @@ def _with_cells(books: Codebooks) -> Callable:
 
 
 def _with_visits(books: Codebooks, sizes: np.ndarray, wanted: float) -> Callable:
+    """Add the cells each query visits: for each left centroid, the right ones."""
+
+    def by_left(cells: list[int]) -> list[list[int]]:
+        out: list[list[int]] = [[] for _ in books.left]
+        for cell in cells:
+            out[cell // len(books.right)].append(cell % len(books.right))
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                visits = [visit(left, right, sizes, wanted) for left, right in zip(*books.distances(_matrix(batch.column("vector"))), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(visits, pa.list_(pa.int32()))], ["vec_id", "vector", "visits"])
+                visits = [by_left(visit(left, right, sizes, wanted)) for left, right in zip(*books.distances(_matrix(batch.column("vector"))), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("vector"), pa.array(visits, pa.list_(pa.list_(pa.int32())))], ["vec_id", "vector", "visits"])
 
     return run
 
 
+class _Search:
+    """The queries of one group, and the nearest vectors that each has found in it."""
+
+    def __init__(self, count: int, ids: np.ndarray, vectors: np.ndarray, visits: pa.Array) -> None:
+        self.ids, self.vectors = ids, vectors
+        self.length = (vectors**2).sum(axis=1)
+        self.score = np.full((len(ids), count), np.inf)
+        self.found = np.zeros((len(ids), count), dtype=np.int64)
+        rights = visits.flatten().to_numpy(zero_copy_only=False)
+        order = np.argsort(rights, kind="stable")
+        self.rights, self.asking = rights[order], np.repeat(np.arange(len(ids)), visits.value_lengths().to_numpy(zero_copy_only=False))[order]
+
+    def compare(self, right: int, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare rows of one cell with the queries that visit it.
+
+        A matrix product rules out most rows. The margin covers its rounding, so that
+        exact distances decide about all others.
+        """
+        asking = self.asking[slice(*np.searchsorted(self.rights, [right, right + 1]))]
+        length, count = (vectors**2).sum(axis=1), self.score.shape[1]
+        step = max(1, STEP // len(ids))
+        for at in (asking[i : i + step] for i in range(0, len(asking), step)):
+            apart = self.length[at][:, None] - 2 * self.vectors[at] @ vectors.T + length
+            apart[self.ids[at][:, None] == ids] = np.inf
+            limit = self.score[at, -1] ** 2
+            if len(ids) > count:
+                limit = np.minimum(limit, np.partition(apart, count - 1, axis=1)[:, count - 1])
+            limit += 1e-9 * (self.length[at] + length.max())
+            query, row = np.nonzero((apart <= limit[:, None]) & (apart < np.inf))
+            exact = np.sqrt(((vectors[row] - self.vectors[at[query]]) ** 2).sum(axis=1))
+            owner = np.append(query, np.repeat(np.arange(len(at)), count))
+            score, found = np.append(exact, self.score[at]), np.append(ids[row], self.found[at])
+            order = np.lexsort((found, score, owner))
+            owner = owner[order]
+            order = order[np.arange(len(owner)) - np.searchsorted(owner, owner) < count]
+            self.score[at], self.found[at] = score[order].reshape(-1, count), found[order].reshape(-1, count)
+
+    def result(self) -> pa.RecordBatch:
+        query, place = np.nonzero(np.isfinite(self.score))
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(self.found[query, place]), pa.array(self.score[query, place])], ["query_id", "vec_id", "score"])
+
+
 def _nearest(count: int) -> Callable:
-    """Nearest vectors of each query within a task's groups.
+    """Nearest vectors of each query within each group.
 
-    Rows arrive sorted by group, its queries first. What a query has found so far is
-    kept over all groups of the task.
+    Rows arrive sorted by group, its queries first. Only the queries are held.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        group, queries = None, {}
+        group, queries, search = None, [], None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
-            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("cell", "part", "block", "is_row")])
-            cut = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [len(ids)]])
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("left", "part", "block", "right")])
+            cut = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [batch.num_rows]])
             for start, end in zip(cut[:-1], cut[1:], strict=True):
-                own = tuple(keys[:3, start])
-                if own != group:
-                    group, queries = own, {}
-                if not keys[3, start]:
-                    queries |= dict(zip(ids[start:end].tolist(), vectors[start:end], strict=True))
+                rows = batch.slice(start, end - start)
+                if group != (own := tuple(keys[:3, start])):
+                    if search:
+                        yield search.result()
+                    group, queries, search = own, [], None
+                if keys[3, start] < 0:
+                    queries.append(rows)
                     continue
-                for query, vector in queries.items():
-                    apart = np.sqrt(((vectors[start:end] - vector) ** 2).sum(axis=1))
-                    apart[ids[start:end] == query] = np.inf
-                    near = np.flatnonzero(apart <= np.partition(apart, count - 1)[count - 1]) if len(apart) > count else np.arange(len(apart))
-                    near = near[np.isfinite(apart[near])]
-                    held, named = best.get(query, (apart[:0], ids[:0]))
-                    held, named = np.append(held, apart[near]), np.append(named, ids[start:end][near])
-                    order = np.lexsort((named, held))[:count]
-                    best[query] = held[order], named[order]
-        for query, (apart, named) in best.items():
-            yield pa.RecordBatch.from_arrays([pa.array([query] * len(named), pa.int64()), pa.array(named, pa.int64()), pa.array(apart, pa.float64())], ["query_id", "vec_id", "score"])
+                if queries:
+                    asked = pa.Table.from_batches(queries).combine_chunks()
+                    search, queries = _Search(count, asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks()), asked["rights"].combine_chunks()), []
+                if search:
+                    search.compare(keys[3, start], rows.column("vec_id").to_numpy(), _matrix(rows.column("vector")))
+        if search:
+            yield search.result()
 
     return run
 
@@ -162,13 +213,14 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return found.where(F.size("vector") == (size["size"] if size else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, count: int = 10, recall: float = 0.95, centroids: int = 16) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, count: int = 10, recall: float = 0.95, centroids: int | None = None) -> DataFrame:
     """The ``count`` vectors of smallest Euclidean distance found for each query.
 
     ``embeddings`` needs ``vec_id`` and ``embedding`` (an array of floats); ``is_query``
     is a condition on ``vec_id``. Every vector is indexed; the index is fitted on the
     ``SAMPLE`` ids of smallest hash, which also show how many cells a query must visit
-    to find the share ``recall`` of its neighbours.
+    to find the share ``recall`` of its neighbours. Each half has ``centroids`` centroids,
+    by default as many as the fourth root of 16 times the number of vectors, but 16 at least.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance in double
     precision; ties go to the smaller vec_id. A query has fewer rows only if there are
@@ -180,25 +232,32 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, count: int = 1
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()
     if not sample.num_rows:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    books = fit_codebooks(_matrix(sample.column("vector").combine_chunks()), count, recall, centroids)
+    total = vectors.count()
+    books = fit_codebooks(_matrix(sample.column("vector").combine_chunks()), count, recall, centroids or max(16, round((16 * total) ** 0.25)))
 
     placed = saved(vectors.mapInArrow(_with_cells(books), "vec_id long, vector array<float>, cell int"))
     sizes = np.zeros(len(books.left) * len(books.right), dtype=np.int64)
     for row in placed.groupBy("cell").count().collect():
         sizes[row["cell"]] = row["count"]
-    wanted = max(books.share * sizes.sum(), count + 1)
     queries = vectors.where(is_query)
-    blocks = F.lit(queries.count() // CELL_QUERIES + 1)
-    parts = F.element_at(F.array(*(F.lit(int(n) // CELL_ROWS + 1) for n in sizes)), F.col("cell") + 1)
+    blocks = F.lit(queries.count() // GROUP_QUERIES + 1)
+    group_rows = min(total // GROUPS + 1, GROUP_ROWS)
+    left, right = (F.col("cell") / len(books.right)).cast("int"), F.col("cell") % len(books.right)
+    parts = F.element_at(F.array(*(F.lit(int(n) // group_rows + 1) for n in sizes.reshape(len(books.left), -1).sum(axis=1))), F.col("left") + 1)
     hashed = F.xxhash64("vec_id")
 
-    rows = placed.select("cell", F.pmod(hashed, parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("is_row"), "vec_id", "vector")
-    visits = queries.mapInArrow(_with_visits(books, sizes, wanted), "vec_id long, vector array<float>, visits array<int>")
+    rows = (
+        placed.select(left.alias("left"), right.alias("right"), "vec_id", "vector")
+        .select("left", F.pmod(hashed, parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "right", F.lit(None).cast("array<int>").alias("rights"), "vec_id", "vector")
+    )
+    wanted = max(books.share * total, count + 1)
     asked = (
-        visits.select("vec_id", "vector", F.pmod(hashed, blocks).cast("int").alias("block"), F.explode("visits").alias("cell"))
-        .select("cell", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "block", F.lit(False).alias("is_row"), "vec_id", "vector")
+        queries.mapInArrow(_with_visits(books, sizes, wanted), "vec_id long, vector array<float>, visits array<array<int>>")
+        .select("vec_id", "vector", F.pmod(hashed, blocks).cast("int").alias("block"), F.posexplode("visits").alias("left", "rights"))
+        .where(F.size("rights") > 0)
+        .select("left", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "block", F.lit(-1).alias("right"), "rights", "vec_id", "vector")
     )
-    group = ["cell", "part", "block"]
-    found = asked.unionByName(rows).repartition(*group).sortWithinPartitions(*group, "is_row").mapInArrow(_nearest(count), "query_id long, vec_id long, score double")
+    group = ["left", "part", "block"]
+    found = asked.unionByName(rows).repartition(*group).sortWithinPartitions(*group, "right").mapInArrow(_nearest(count), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

@@ -42,10 +42,11 @@ def corpus(count):
     return [(i, rows[0][1], 1, "c") if i % 3 == 0 else r for i, r in enumerate(rows)]
 
 
-@pytest.mark.parametrize("group", [20_000, 40])
+@pytest.mark.parametrize("group", [50_000, 40])
 def test_recall_and_scores(spark, monkeypatch, group):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", group)
-    monkeypatch.setattr(neighbours, "CELL_QUERIES", group)
+    monkeypatch.setattr(neighbours, "GROUP_ROWS", group)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", group)
+    monkeypatch.setattr(neighbours, "STEP", group)
     rows = corpus(1500)
     want, found = brute_force(rows, 10), result(spark, rows)
     assert found.keys() == want.keys() and all(len(f) == 10 for f in found.values())
