@@ -27,8 +27,8 @@ from .storage import saved
 SAMPLE, TRIALS = 20_000, 300
 #: Groups that share out the rows, the most rows of one, and the queries that meet them there.
 GROUPS, GROUP_ROWS, GROUP_QUERIES = 256, 200_000, 50_000
-#: Distances that are computed at once.
-STEP = 1 << 18
+#: Rows that are compared at once, and distances that this may take.
+ROWS, STEP = 1_000, 1 << 18
 
 
 class Codebooks(NamedTuple):
@@ -132,27 +132,26 @@ def _with_visits(books: Codebooks, sizes: np.ndarray, wanted: float) -> Callable
 class _Search:
     """The queries of one group, and the nearest vectors that each has found in it."""
 
-    def __init__(self, count: int, ids: np.ndarray, vectors: np.ndarray, visits: pa.Array) -> None:
+    def __init__(self, count: int, cells: int, ids: np.ndarray, vectors: np.ndarray, visits: pa.Array) -> None:
         self.ids, self.vectors = ids, vectors
         self.length = (vectors**2).sum(axis=1)
         self.score = np.full((len(ids), count), np.inf)
         self.found = np.zeros((len(ids), count), dtype=np.int64)
-        rights = visits.flatten().to_numpy(zero_copy_only=False)
-        order = np.argsort(rights, kind="stable")
-        self.rights, self.asking = rights[order], np.repeat(np.arange(len(ids)), visits.value_lengths().to_numpy(zero_copy_only=False))[order]
+        self.visits = np.zeros((len(ids), cells), dtype=bool)
+        self.visits[np.repeat(np.arange(len(ids)), visits.value_lengths().to_numpy(zero_copy_only=False)), visits.flatten().to_numpy(zero_copy_only=False)] = True
 
-    def compare(self, right: int, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare rows of one cell with the queries that visit it.
+    def compare(self, cells: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare rows, sorted by cell, with the queries that visit their cells.
 
         A matrix product rules out most rows. The margin covers its rounding, so that
         exact distances decide about all others.
         """
-        asking = self.asking[slice(*np.searchsorted(self.rights, [right, right + 1]))]
+        asking = np.flatnonzero(self.visits[:, np.unique(cells)].any(axis=1))
         length, count = (vectors**2).sum(axis=1), self.score.shape[1]
         step = max(1, STEP // len(ids))
         for at in (asking[i : i + step] for i in range(0, len(asking), step)):
             apart = self.length[at][:, None] - 2 * self.vectors[at] @ vectors.T + length
-            apart[self.ids[at][:, None] == ids] = np.inf
+            apart[~self.visits[at[:, None], cells] | (self.ids[at][:, None] == ids)] = np.inf
             limit = self.score[at, -1] ** 2
             if len(ids) > count:
                 limit = np.minimum(limit, np.partition(apart, count - 1, axis=1)[:, count - 1])
@@ -171,7 +170,7 @@ class _Search:
         return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(self.found[query, place]), pa.array(self.score[query, place])], ["query_id", "vec_id", "score"])
 
 
-def _nearest(count: int) -> Callable:
+def _nearest(count: int, cells: int) -> Callable:
     """Nearest vectors of each query within each group.
 
     Rows arrive sorted by group, its queries first. Only the queries are held.
@@ -183,6 +182,7 @@ def _nearest(count: int) -> Callable:
             if not batch.num_rows:
                 continue
             keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("left", "part", "block", "right")])
+            right, keys[3] = keys[3].copy(), keys[3] >= 0
             cut = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, [batch.num_rows]])
             for start, end in zip(cut[:-1], cut[1:], strict=True):
                 rows = batch.slice(start, end - start)
@@ -190,14 +190,15 @@ def _nearest(count: int) -> Callable:
                     if search:
                         yield search.result()
                     group, queries, search = own, [], None
-                if keys[3, start] < 0:
+                if right[start] < 0:
                     queries.append(rows)
                     continue
                 if queries:
                     asked = pa.Table.from_batches(queries).combine_chunks()
-                    search, queries = _Search(count, asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks()), asked["rights"].combine_chunks()), []
-                if search:
-                    search.compare(keys[3, start], rows.column("vec_id").to_numpy(), _matrix(rows.column("vector")))
+                    search, queries = _Search(count, cells, asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks()), asked["rights"].combine_chunks()), []
+                for at in range(start, end, ROWS) if search else ():
+                    rows = batch.slice(at, min(ROWS, end - at))
+                    search.compare(right[at : at + rows.num_rows], rows.column("vec_id").to_numpy(), _matrix(rows.column("vector")))
         if search:
             yield search.result()
 
@@ -258,6 +259,6 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, count: int = 1
         .select("left", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "block", F.lit(-1).alias("right"), "rights", "vec_id", "vector")
     )
     group = ["left", "part", "block"]
-    found = asked.unionByName(rows).repartition(*group).sortWithinPartitions(*group, "right").mapInArrow(_nearest(count), "query_id long, vec_id long, score double")
+    found = asked.unionByName(rows).repartition(*group).sortWithinPartitions(*group, "right").mapInArrow(_nearest(count, len(books.right)), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
