@@ -41,9 +41,6 @@ NOTICES = [
     ("This work is dedicated to the public domain under CC0 1.0", "cc0"),
 ]
 
-#: Words over which a wrapped notice may spread, for each word of it; the rest are comment signs and the like.
-WRAPPED = 2
-
 
 class Notices(NamedTuple):
     """Word hashes of all notices, rarest first, and each notice as positions among them."""
@@ -53,7 +50,7 @@ class Notices(NamedTuple):
     #: How many words a match must share with each notice.
     needed: list[int]
     #: How many words a notice may spread over where it is wrapped.
-    longest: list[int]
+    longest: list[float]
     #: Notices that a word opens, with its position in them.
     opened: dict[int, list[tuple[int, int]]]
 
@@ -75,7 +72,7 @@ def _hashes(text: str) -> np.ndarray:
     return find_words(data, np.array([0, len(data)]), ALPHANUMERIC).hash
 
 
-def order_notices(texts: Sequence[str], frequency: Counter[int], containment: float) -> Notices:
+def order_notices(texts: Sequence[str], frequency: Counter[int], containment: float, spread: float | None) -> Notices:
     """Sort the words of the notices by frequency and choose those that open a comparison."""
     hashes = [_hashes(t).tolist() for t in texts]
     sets = [set(h) for h in hashes]
@@ -87,7 +84,7 @@ def order_notices(texts: Sequence[str], frequency: Counter[int], containment: fl
     for i, (own, need) in enumerate(zip(ordered, needed, strict=True)):
         for position, word in enumerate(own[: len(own) - need + 1]):
             opened.setdefault(word, []).append((i, position))
-    return Notices(np.array(words, dtype=np.uint64), ordered, needed, [WRAPPED * len(h) for h in hashes], opened)
+    return Notices(np.array(words, dtype=np.uint64), ordered, needed, [math.inf if spread is None else spread * len(h) for h in hashes], opened)
 
 
 def _lookup(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +121,7 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np
     return breaks, np.cumsum(begins)
 
 
-def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int) -> dict[tuple[int, int], tuple[int, int, int]]:
+def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: float) -> dict[tuple[int, int], tuple[int, int, int]]:
     """First and last line of each match of a notice in a paragraph.
 
     Each has the number of shared words, and the first and last position of the closest
@@ -148,10 +145,13 @@ def matching_runs(hits: Iterable[tuple[int, int, int]], need: int, longest: int)
             if shared >= need and (shared, start - at) > (best, begin - end):
                 runs[top, line] = shared, start, at
 
-    def fewer(top: int, last: int) -> Iterator[int]:
-        return (runs[a, b][0] for a in range(top, last + 1) for b in range(a, last + 1) if (a, b) in runs and (a, b) != (top, last))
-
-    return {run: match for run, match in runs.items() if match[0] > max(fewer(*run), default=0)}
+    kept, lowest = set(), {}
+    for top, last in sorted(runs, key=lambda run: (run[1], -run[0])):  # fewer lines come first
+        shared = runs[top, last][0]
+        if all(line < top for number, line in lowest.items() if number >= shared):
+            kept.add((top, last))
+        lowest[shared] = max(top, lowest.get(shared, top))
+    return {run: match for run, match in runs.items() if run in kept}
 
 
 def contained_notices(data: np.ndarray, offsets: np.ndarray, words: Words, notices: Notices) -> list[Match]:
@@ -246,12 +246,14 @@ def _scanned(phrases: Sequence[tuple[str, str]], labels: Sequence[str], notices:
     return run
 
 
-def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
+def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = 0.8, spread: float | None = 2) -> DataFrame:
     """Find licence phrases, and every line that holds ``containment`` of a notice's distinct words.
 
     Neighbouring lines, up to one without words, are also compared together: a notice
-    wrapped over them is found if it spreads over at most twice its number of words. They
-    are a match of their own if they hold more of the notice than any fewer of them.
+    wrapped over them is found if it spreads over at most ``spread`` times its number of
+    words, as comment signs and the like may stand between; None sets no limit, so that a
+    long paragraph may hold a short notice by chance. The lines are a match of their own if
+    they hold more of the notice than any fewer of them.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
     ``phrases`` and ``notices`` are pairs of text and label; texts without words are an error.
@@ -269,4 +271,4 @@ def scan_licenses(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
     frequency = Counter({word % (1 << 64): number for word, number in counts})
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, notices array<struct<label:string,first_word:long,containment:double>>, notice_labels array<string>"
-    return documents.select("doc_id", "text").mapInArrow(_scanned(phrases, [label for _, label in notices], order_notices(texts, frequency, containment)), schema)
+    return documents.select("doc_id", "text").mapInArrow(_scanned(phrases, [label for _, label in notices], order_notices(texts, frequency, containment, spread)), schema)

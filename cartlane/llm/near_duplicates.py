@@ -5,8 +5,11 @@ of 128 buckets, which keeps the leading zeros and ten mantissa bits of its
 smallest hash. Bands of five registers name the sets that may be alike. Within a
 band, all sets are first compared with the one of the smallest document, which
 joins most of a family at once. Sets of a band that are still apart are then
-compared with each other, in blocks, so no link is lost and no family is listed
-pair by pair.
+compared with each other, in blocks, so no family is listed pair by pair.
+
+Sketches miss a pair near the threshold now and then. Callers who need every link can
+have the sets named by their rarest shingles instead of by bands: two sets that are
+alike must share one of these.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def bit_map(items: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def may_be_alike(n_a, n_b, map_a, map_b, reg_a, reg_b, similarity: float) -> np.ndarray:
+def may_be_alike(n_a, n_b, map_a, map_b, reg_a, reg_b, similarity: float, margin: float = MARGIN) -> np.ndarray:
     """Which pairs of sketches can reach the similarity.
 
     Sizes and bit maps give exact bounds; the registers give an estimate, corrected
@@ -81,7 +84,7 @@ def may_be_alike(n_a, n_b, map_a, map_b, reg_a, reg_b, similarity: float) -> np.
     held = np.maximum(((reg_a > 0) | (reg_b > 0)).sum(axis=1), 1)
     equal = ((reg_a == reg_b) & (reg_a > 0)).sum(axis=1) / held
     estimate = (equal - COLLISION) / (1 - COLLISION)
-    return ok & (estimate >= similarity - MARGIN * np.sqrt(similarity * (1 - similarity) / held))
+    return ok & (estimate >= similarity - margin * np.sqrt(similarity * (1 - similarity) / held))
 
 
 def _sketched(size: int):
@@ -120,7 +123,31 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key[full].view(np.int64)), pa.array(node[full])], ["band", "node"])
 
 
-def _likely(similarity: float):
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a set."""
+    for batch in batches:
+        values, offsets = text_bytes(batch.column("items"))
+        node = np.repeat(batch.column("node").to_numpy(), np.diff(offsets) // 8)
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(values.view(np.int64))], ["node", "item"])
+
+
+def rarest_shingles(items: DataFrame, percent: int) -> DataFrame:
+    """Name each set by its rarest shingles, as many as two sets of this similarity cannot all differ in.
+
+    Shingles are ordered by the number of sets that hold them. Those of one set alone count
+    in that order but name nothing.
+    """
+    listed = saved(items.mapInArrow(_listed, "node long, item long"))
+    common = listed.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1")
+    own = listed.groupBy("node").agg(F.count("*").alias("n"))
+    shared = listed.join(common, "item")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("sets", "item"))
+    held = F.count("*").over(Window.partitionBy("node"))
+    named = shared.select("node", "item", place.alias("place"), held.alias("held")).join(own, "node")
+    return named.where(F.expr(f"n - held + place <= n - ceil(n * {percent} / 100) + 1")).select(F.col("item").alias("band"), "node")
+
+
+def _likely(similarity: float, margin: float):
     """Keep the pairs whose sketches allow the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +155,13 @@ def _likely(similarity: float):
             at = batch.schema.get_field_index
             side = [(batch.column(at("n" + s)).to_numpy(), _stack(batch.column(at("bits" + s)), np.uint8), _stack(batch.column(at("registers" + s)), np.uint16)) for s in ("_a", "_b")]
             (n_a, map_a, reg_a), (n_b, map_b, reg_b) = side
-            ok = pa.array(may_be_alike(n_a, n_b, map_a, map_b, reg_a, reg_b, similarity))
+            ok = pa.array(may_be_alike(n_a, n_b, map_a, map_b, reg_a, reg_b, similarity, margin))
             yield batch.select(["a", "b"]).filter(ok)
 
     return run
 
 
-def _apart(similarity: float):
+def _apart(similarity: float, margin: float):
     """Likely pairs between the two sides of a block that lie in different components.
 
     Rows arrive sorted by band and block; a block that spans batches is held until it is whole.
@@ -148,7 +175,7 @@ def _apart(similarity: float):
         for i in np.flatnonzero(block.column("left").to_numpy(zero_copy_only=False)):
             j = right[(component[right] != component[i]) & ((node[right] > node[i]) | (block["row"][0].as_py() != block["col"][0].as_py()))]
             if len(j):
-                j = j[may_be_alike(n[i], n[j], bits[i], bits[j], held[i], held[j], similarity)]
+                j = j[may_be_alike(n[i], n[j], bits[i], bits[j], held[i], held[j], similarity, margin)]
                 found += [(min(node[i], x), max(node[i], x)) for x in node[j]]
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -206,13 +233,16 @@ def _confirmed(percent: int):
     return run
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, every_link: bool = False) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``documents`` needs ``doc_id`` (64-bit) and ``text``; other columns are ignored.
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text
     of fewer than ``words`` words is one shingle.
 
+    Of pairs at exactly 80%, about one in 20,000 shares no band and may be missed. With
+    ``every_link`` none is, at any ``percent``; that lists and shuffles every shingle.
+
     Returns a row per input row: ``doc_id``, ``copy`` (a hash of the text, which tells
     rows of one doc_id apart), ``n_shingles`` (size of the set), ``component_id`` (smallest doc_id reachable over links, its own included) and
     ``kept`` (whether that is the row's own doc_id). A null or empty text, or one of
@@ -220,27 +250,35 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     with nothing: its component is null and it is kept. Repeated rows are each
     returned; if one doc_id has several texts, each text is grouped on its own.
     """
-    similarity = percent / 100
+    similarity, margin = percent / 100, 1e9 if every_link else MARGIN
     rows = saved(documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("copy"), "text").mapInArrow(_sketched(words), "doc_id long, copy int, n_shingles long, set_key binary, registers binary, bits binary"))
     sets = saved(
         rows.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("bits").alias("bits"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    bands = sets.select("node", "first_id", "registers").mapInArrow(_banded, "band long, node long")
+
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """Shingles of the wanted sets; each text is read and hashed once."""
+        keyed = wanted.join(sets.select("node", "first_id", "set_key"), "node")
+        texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(keyed, "first_id")
+        return texts.select("node", "set_key", "text").mapInArrow(_item_sets(words), "node long, items binary")
+
+    if every_link:
+        bands = rarest_shingles(full_sets(sets.select("node")).dropDuplicates(["node"]), percent)
+    else:
+        bands = sets.select("node", "first_id", "registers").mapInArrow(_banded, "band long, node long")
     bands = bands.join(sets.select("node", "first_id"), "node")
     hubs = bands.groupBy("band").agg(F.min_by("node", "first_id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     shared = saved(bands.join(hubs, "band").select("band", "node", "hub", "members"))
 
     sketches = {s: sets.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}"), F.col("registers").alias(f"registers_{s}")) for s in "ab"}
     pairs = shared.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    likely = saved(pairs.join(sketches["a"], "a").join(sketches["b"], "b").mapInArrow(_likely(similarity), "a long, b long"))
+    likely = saved(pairs.join(sketches["a"], "a").join(sketches["b"], "b").mapInArrow(_likely(similarity, margin), "a long, b long"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        """Compare full sets; each wanted text is read and hashed once."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "first_id", "set_key"), "node")
-        texts = documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(wanted, "first_id")
-        items = saved(texts.select("node", "set_key", "text").mapInArrow(_item_sets(words), "node long, items binary"))
+        """Compare full sets."""
+        items = saved(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
         both = pairs.join(items.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a").join(items.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b")
         return saved(both.mapInArrow(_confirmed(percent), "a long, b long").distinct())
 
@@ -256,7 +294,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
                 (F.col("own") <= F.col("other")).alias("left"), (F.col("own") >= F.col("other")).alias("right"))
         .join(sets.select("node", "n", "bits", "registers"), "node")
     )
-    rest = saved(cells.repartition("band", "row", "col").sortWithinPartitions("band", "row", "col").mapInArrow(_apart(similarity), "a long, b long").distinct())
+    rest = saved(cells.repartition("band", "row", "col").sortWithinPartitions("band", "row", "col").mapInArrow(_apart(similarity, margin), "a long, b long").distinct())
     labels = connected_components(links.unionByName(confirm(rest)))
 
     grouped = sets.select("set_key", "node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -82,6 +82,13 @@ def test_wrapped_notices(spark):
     assert scanned(spark, [(1, "Released under\n\nthe MIT License", "n", 1)])[0][-1] == []
 
 
+def test_spread_of_wrapped_notices(spark):
+    """A notice with a long remark inside it is found only if its words may lie that far apart."""
+    text = "Released under\n" + "a remark in between\n" * 300 + "the MIT License"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [scan_licenses(table, spread=s).first().notice_labels for s in (2, 300, None)] == [[], ["mit"], ["mit"]]
+
+
 def test_labels_of_similar_notices(spark):
     """Words that resemble several notices are labelled by the closest; notices beside each other all count."""
     expected = {

@@ -39,6 +39,16 @@ def test_groups_equal_brute_force(spark):
     assert result(spark, rows, words=2) == brute_force(rows, 2, 80)
 
 
+def test_every_link_is_found_on_request(spark):
+    """At 30%, most pairs share no band of registers; their rarest shingles still name them all."""
+    rng = random.Random(6)
+    rows = [r for k, (length, changed) in enumerate([(6, 0.12), (30, 0.14), (120, 0.15), (400, 0.155)]) for r in family(rng, 100 * k, 12, length, changed)]
+    rows += [(900, None, 1, "a"), (901, "one", 1, "a"), (None, "one", 1, "a"), rows[3]]
+    want = brute_force(rows, 2, 30)
+    assert result(spark, rows, words=2, percent=30, every_link=True) == want
+    assert result(spark, rows, words=2, percent=30) != want
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1, "a"), (2, "", 1, "a"), (3, " \n ", None, None), (None, "a b c", 1, "a"), (5, "a b c", 1, "a"), (5, "a b c", 1, "a"), (4, "A b  c", 1, "a"), (6, "x y " * 40000, 1, "a"), (7, "p q r", 1, "a"), (7, "s t u", 1, "a")]
     assert result(spark, rows, words=2) == brute_force(rows, 2, 80)
