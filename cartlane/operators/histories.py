@@ -12,6 +12,7 @@ from ..functions.labels import frequency_category, reorder_category
 from ..session import shared_dir
 from .joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_dimension
 from .mining import min_count
+from .sequences import count_followers
 from .star import GAP
 
 
@@ -139,40 +140,40 @@ def uptake_sequences(fact: DataFrame, more_than: int = 50, min_support=0.01) ->
     ``support``. Sequences may have any length from two.
 
     Sequences grow by one product at a time. A longer one is tried only if it is frequent
-    without its first and without its last product, and only for customers who follow it
-    without the last. Rows name sequences by number; their products are kept once, aside.
+    without its first, its last and its last but one product. Customers are kept as one row
+    each, and what they follow is counted on the way, never stored.
     """
     shared_dir(fact.sparkSession)
-    firsts = known_history(fact).groupBy("user_id", "product_id").agg(
-        F.min(F.struct("order_number", "order_id")).alias("placed")).checkpoint()
-    customers = firsts.select("user_id").distinct().count()
+    bought = known_history(fact).where(F.col("product_id").isNotNull())
+    customers = bought.select("user_id").distinct().count()
     least = max(more_than + 1, min_count(min_support, customers))
 
     def frequent(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least).checkpoint()
 
-    bought = join_dimension(firsts, frequent(firsts, "product_id").select("product_id"), "product_id", "left_semi").checkpoint()
-    later = bought.select("user_id", F.col("product_id").alias("next"), F.col("placed").alias("next_placed"))
-    steps = (bought.withColumnRenamed("product_id", "last").join(later, "user_id").where("next_placed > placed")
-             .select("user_id", "last", "next").checkpoint())
+    products = frequent(bought.select("user_id", "product_id").distinct(), "product_id").select("product_id")
+    by_order = Window.partitionBy("user_id").orderBy("order_number", "order_id")
+    firsts = (join_dimension(bought, products, "product_id", "left_semi")
+              .select("user_id", "product_id", F.dense_rank().over(by_order).alias("place"))
+              .groupBy("user_id", "product_id").agg(F.min("place").alias("place")))
+    histories = (firsts.groupBy("user_id", "place").agg(F.collect_list("product_id").alias("products"))
+                 .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("place", "products")))["products"].alias("baskets"))
+                 .select("baskets").checkpoint())
+    later = F.flatten(F.slice("baskets", F.col("at") + 2, F.size("baskets")))
+    steps = (histories.select("baskets", F.posexplode("baskets").alias("at", "basket")).select("basket", later.alias("later"))
+             .select("later", F.explode("basket").alias("start")).select("start", F.explode("later").alias("next")))
     # A sequence's start is it without its last product, its rest is it without its first.
-    found = [frequent(steps, "last", "next").select(
-        F.monotonically_increasing_id().alias("id"), F.array("last", "next").alias("products"),
-        F.col("last").alias("start"), F.col("next").alias("rest"), "next", "customers").checkpoint()]
-    pairs = found[0].select(F.col("start").alias("last"), "next", "id")
-    steps = steps.join(broadcast_if_small(pairs), ["last", "next"]).checkpoint()
-    chains, steps = steps.select("user_id", "id", F.col("next").alias("last")), steps.drop("id")
+    found = [frequent(steps, "start", "next").select(
+        F.monotonically_increasing_id().alias("id"), F.array("start", "next").alias("products"),
+        "start", F.col("next").alias("rest"), "next", "customers").checkpoint()]
     while not found[-1].isEmpty():
         known = found[-1]
         ends = known.select(F.col("start").alias("rest"), F.col("id").alias("new_rest"), F.col("next").alias("new_next"))
-        tried = known.join(ends, "rest").select(
-            F.monotonically_increasing_id().alias("new_id"), F.concat("products", F.array("new_next")).alias("products"),
-            "id", F.col("new_rest").alias("rest"), F.col("new_next").alias("next")).checkpoint()
-        grown = (chains.join(steps, ["user_id", "last"]).join(broadcast_if_small(tried.select("id", "next", "new_id")), ["id", "next"])
-                 .select("user_id", F.col("new_id").alias("id"), F.col("next").alias("last")).checkpoint())
-        kept = frequent(grown, "id")
-        chains = join_dimension(grown, kept.select("id"), "id", "left_semi")
-        found.append(tried.withColumnRenamed("id", "start").withColumnRenamed("new_id", "id").join(kept, "id")
-                     .select(known.columns).checkpoint())
+        tried = (known.drop("next").join(ends, "rest").withColumnRenamed("new_next", "next")
+                 .join(broadcast_if_small(known.select("start", "next")), ["start", "next"], "left_semi")
+                 .select(F.monotonically_increasing_id().alias("new_id"), F.concat("products", F.array("next")).alias("products"),
+                         F.col("id").alias("start"), F.col("new_rest").alias("rest"), "next")
+                 .withColumnRenamed("new_id", "id").checkpoint())
+        found.append(tried.join(count_followers(histories, tried, least), "id").select(known.columns).checkpoint())
     counted = reduce(DataFrame.unionByName, found)
     return counted.select("products", "customers", (F.col("customers") / F.lit(max(customers, 1))).alias("support"))

@@ -2,6 +2,7 @@
 
 import random
 from itertools import permutations
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,16 @@ def test_sequences_equal_trying_every_order(spark):
     assert {tuple(r.products): r.customers for r in found} == {s: n for own in expected.values() for s, n in own.items()}
     assert all(r.support == r.customers / len(first) for r in found) and len(expected) > 1
     assert H.uptake_sequences(fact.limit(0)).collect() == []
+
+
+def test_sequences_store_one_row_per_customer_not_one_per_pair_of_purchases(spark):
+    def stored():
+        return sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
+
+    # Every customer takes up the same 60 products, one a time, in an order of their own.
+    rng = random.Random(4)
+    rows = [(u, n, 100 * u + n, p) for u in range(200) for n, p in enumerate(rng.sample(range(60), 60))]
+    fact = spark.createDataFrame(rows, "user_id long, order_number int, order_id long, product_id long")
+    before = stored()
+    assert H.uptake_sequences(fact, more_than=180).collect() == []
+    assert stored() - before < 2_000_000
