@@ -1,6 +1,7 @@
 """Warehouse, streaming and gate behaviour: reruns, restarts and refusals."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +201,20 @@ def test_running_counts_restart_without_double_counting(spark, scratch):
                 reference_sql("streaming_department_daypart_counts"), src)
 
 
+def test_pairs_seen_by_the_running_counts_are_kept_on_disk(spark, scratch):
+    spark.createDataFrame([(1, 5, 1, 0), (1, 5, 2, 0), (1, 6, 3, 0)], "order_id long, product_id long, add_to_cart_order int, reordered int").write.parquet(f"{scratch}/lines")
+    orders = spark.createDataFrame([(1, 3, 1)], "order_id long, user_id long, time_id int")
+    products = spark.createDataFrame([(5, "dairy"), (6, "dairy")], "product_id long, department string")
+    times = spark.createDataFrame([(1, 9)], "time_id int, order_hour_of_day int")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    store = TableStore(spark, f"{scratch}/counts")
+    I.run_daypart_counts(spark, {"prior": f"{scratch}/lines"}, orders, orders.select("user_id"), products, times, store)
+    assert [(r.department, r.line_count) for r in store.read("department_daypart_counts").collect()] == [("dairy", 2)]
+    state = Path(store.root, "_checkpoints", "daypart", "state")
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))  # RocksDB's files, not those of a table in memory
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_staging_namespace_is_registered(spark, scratch):
     _copy_tables(spark, data_dir("sf0.001"), scratch)
     staged = {r.table_name: r.row_count for r in warehouse.stage_raw_tables(spark, scratch).collect()}
