@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlane.operators import quality as Q
+from cartlane.operators.star import Star
 from cartlane.plans import layouts, warehouse
 from cartlane.plans.context import open_star
+from cartlane.sources.raw import RawTables
 from cartlane.sources.schemas import FACT_COLUMNS
 from cartlane.sources.store import TableStore
 
 from .conftest import data_dir
+from .test_star import LINES, ORDERS
 
 
 def test_lookup_reads_only_files_that_may_hold_the_value(spark, scratch):
@@ -57,3 +60,24 @@ def test_missing_key_with_very_many_rows_is_listed_once_per_row(spark):
     assert [tuple(r) for r in missing.groupBy("dimension", "key_value").count().collect()] == [("product", 7, 1_000_000)]
     profiles = {r.constraint_name: (r.orphan_rows, r.null_rows) for r in Q.fact_key_profiles(tables).collect()}
     assert profiles == {"fk_fact_product": (1_000_000, 0), "fk_fact_user": (0, 0), "fk_fact_time": (0, 0)}
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_repeated_pairs_are_found_wherever_their_rows_lie(spark, parts):
+    rows = [(1, 1), (1, 2), (1, 2), (1, 2), (2, 1), (2, None), (None, 3), (None, 3), (3, 1), (3, 1)]
+    keys = spark.createDataFrame(rows, "order_id long, product_id long").repartition(parts)
+    found = Q.key_profile(keys, "lines", ("order_id", "product_id")).first()
+    assert tuple(found) == ("lines", "order_id, product_id", 3, 2, 3)
+
+
+def test_each_task_classifies_a_bounded_number_of_lines(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "LINES_PER_TASK", 50, raising=False)
+    store = TableStore(spark, scratch)
+    raw = {"order_products_prior": spark.createDataFrame([(o, 1, 1, 0) for o in range(1000)], LINES),
+           "order_products_train": spark.createDataFrame([], LINES),
+           "shop_orders": spark.createDataFrame([(o, o, "prior", 1, 2, 3, None) for o in range(1000)], ORDERS)}
+    star = Star(RawTables.from_frames(spark, raw), orders_staged=True)
+    warehouse.stage_fact(store, star, star.dim_time)
+    lines = store.read("staging/classified_lines")
+    assert lines.count() == 1000
+    assert lines.select("_metadata.file_path").distinct().count() == 20
