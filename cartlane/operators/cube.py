@@ -23,6 +23,7 @@ from .joins import (
     fits_broadcast,
     join_dimension,
 )
+from .runs import pack_runs, unpack_runs
 
 #: Attribute -> dimension it belongs to.
 ATTRIBUTES = {
@@ -80,15 +81,15 @@ class Cube:
     def product_time_lines(self) -> DataFrame:
         """Fact lines joined to their time and product rows (user not yet checked)."""
         if self._pt_lines is None:
-            fact = self.star.fact_orders
-            counts = getattr(self.star, "row_counts", {})
-            times = broadcast_if_small(self.dim_time, self.max_broadcast_rows,
-                                       counts.get("dim_time"))
-            self._pt_lines = join_dimension(fact.join(times, "time_id"), self.star.dim_product,
-                                            "product_id", "inner", self.max_broadcast_rows,
-                                            self.hot_share, counts.get("dim_product"))
+            self._pt_lines = self._with_time_and_product(self.star.fact_orders)
         return self._pt_lines
 
+    def _with_time_and_product(self, fact: DataFrame) -> DataFrame:
+        counts = getattr(self.star, "row_counts", {})
+        times = broadcast_if_small(self.dim_time, self.max_broadcast_rows, counts.get("dim_time"))
+        return join_dimension(fact.join(times, "time_id"), self.star.dim_product, "product_id", "inner",
+                              self.max_broadcast_rows, self.hot_share, counts.get("dim_product"))
+
     def users_fit_broadcast(self) -> bool:
         counts = getattr(self.star, "row_counts", {})
         return fits_broadcast(self.star.dim_user, self.max_broadcast_rows, counts.get("dim_user"))
@@ -97,35 +98,23 @@ class Cube:
         """Additive measures (and distinct orders) grouped by attributes.
 
         When the customer dimension fits a broadcast (checked by row count),
-        lines are joined to it without a shuffle and aggregated once. When it
-        does not, the lines are first reduced to one row per (user, non-user
-        attributes), or per (user, attributes, order) when ``order_count`` is
-        asked for, with map-side partial aggregation, and only those rows
-        meet the customer dimension. Customer attributes are fixed per user
-        and order, so the final sums equal the counts over the joined lines,
-        and counting order-grain rows counts distinct orders.
+        lines are joined to it without a shuffle. When it does not, only the
+        keys that the measures need are shuffled to their customer, with a
+        customer's neighbouring lines packed into one row; time and product
+        rows are joined afterwards.
         """
         if self.users_fit_broadcast():
             lines = self.slice(None, **members)
             return lines.groupBy(*by).agg(*[measure(m) for m in measures])
-        user_attrs = {a for a in list(by) + list(members) if ATTRIBUTES[a] == "dim_user"}
-        other = [a for a in by if a not in user_attrs]
-        lines = self.product_time_lines
-        for attr, member in members.items():
-            if attr not in user_attrs:
-                lines = lines.where(F.col(attr) == member)
-        grain = ["user_id", *other] + (["order_id"] if "order_count" in measures else [])
-        partial = lines.groupBy(*grain).agg(
-            F.count(F.lit(1)).alias("__n"), F.count_if(F.col("reordered")).alias("__r"))
-        users = self.star.dim_user.select("user_id", *sorted(user_attrs))
-        for attr, member in members.items():
-            if attr in user_attrs:
-                users = users.where(F.col(attr) == member)
-        joined = partial.join(users, "user_id")
-        out = {"line_count": F.sum("__n").cast("long"),
-               "reordered_lines": F.sum("__r").cast("long"),
-               "order_count": F.count(F.lit(1))}
-        return joined.groupBy(*by).agg(*[out[m].alias(m) for m in measures])
+        user_attrs = {a for a in [*by, *members] if ATTRIBUTES[a] == "dim_user"}
+        users = self.slice(self.star.dim_user, **{a: m for a, m in members.items() if a in user_attrs})
+        keys = ["product_id", "time_id", *(["order_id"] if "order_count" in measures else []),
+                *(["reordered"] if "reordered_lines" in measures else [])]
+        packed = pack_runs(self.star.fact_orders.select("user_id", *keys), ["user_id"])
+        fact = unpack_runs(packed.join(users.select("user_id", *sorted(user_attrs)), "user_id"), keys)
+        lines = self.slice(self._with_time_and_product(fact),
+                           **{a: m for a, m in members.items() if a not in user_attrs})
+        return lines.groupBy(*by).agg(*[measure(m) for m in measures])
 
     @property
     def lines(self) -> DataFrame:
