@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlane.operators import mining as M
-from cartlane.plans import mining_jobs
+from cartlane.operators.star import Star
+from cartlane.plans import mining_jobs, warehouse
+from cartlane.sources.raw import RawTables
+from cartlane.sources.schemas import RAW_SCHEMAS
 
 from . import bruteforce
 from .conftest import data_dir
@@ -116,3 +119,21 @@ def test_pipeline_on_dirty_names_matches_brute_force(spark):
     got = {(tuple(r.antecedents), tuple(r.consequents)): (r.n_ac, r.n_a, r.n_c)
            for r in result.rules.collect()}
     assert got == bruteforce.rules(expected, len(baskets))
+
+
+def test_sample_is_drawn_without_a_star_over_all_orders(spark, scratch):
+    # Of 60 orders only every sixth has a product of the catalogue, so more orders must be drawn than at first.
+    orders = [(i, i % 7, "prior", 1, i % 7 if i % 12 else None, 9, None) for i in range(60)]
+    lines = [(i, 1 if i % 6 == 0 else 99, 1, 0) for i in range(60)] + [(0, 1, 2, 0)]
+    rows = {"departments": [(1, "pantry")], "aisles": [(1, "tea")], "products": [(1, "Green Tea", 1, 1)],
+            "shop_orders": orders + orders[:3], "order_products_prior": lines, "order_products_train": []}
+    for table, values in rows.items():
+        spark.createDataFrame(values, RAW_SCHEMAS[table]).write.parquet(f"{scratch}/{table}.parquet")
+    raw = RawTables(spark, scratch)
+    every_line = mining_jobs.item_lines(Star(raw))
+    params = mining_jobs.MiningParams(sample_size=3)
+    drawn = mining_jobs.lines_to_sample(raw, params)
+    assert sorted(M.sample_baskets(drawn, 3).collect()) == sorted(M.sample_baskets(every_line, 3).collect())
+    assert M.sample_orders(drawn, 3).count() == 3
+    assert [r.freq for r in mining_jobs.frequent_itemsets(spark, scratch).collect()] == []
+    assert not warehouse.store_for(spark, scratch).exists("fact_orders")
