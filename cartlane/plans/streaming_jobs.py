@@ -11,7 +11,7 @@ from ..session import warehouse_root
 from ..sources.store import TableStore
 from ..streaming import ingest as I
 from ..sources.schemas import RAW_TABLES
-from .context import open_star
+from .context import derived_star, open_star
 from .warehouse import delivered_files
 
 LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
@@ -41,7 +41,7 @@ def stream_store(spark: SparkSession, source_dir: str, area: str) -> TableStore:
 
 def streaming_fact_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream both line tables into the fact; restartable from the checkpoint."""
-    star = open_star(spark, source_dir)
+    star = derived_star(spark, source_dir)  # only its orders are needed
     store = stream_store(spark, source_dir, "stream-ingest")
     I.run_fact_ingest(spark, line_paths(source_dir), star.orders_with_time, store)
     return store.read("fact_orders")
@@ -53,7 +53,7 @@ def streaming_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
     Runs the ingest with its own checkpoint, so it never competes with a
     concurrently running fact ingest for the same stream state.
     """
-    star = open_star(spark, source_dir)
+    star = derived_star(spark, source_dir)  # only its orders are needed
     store = stream_store(spark, source_dir, "stream-quarantine")
     I.run_fact_ingest(spark, line_paths(source_dir), star.orders_with_time, store)
     return store.read("quarantine").select(I.QUARANTINE_COLUMNS)

@@ -115,3 +115,9 @@ def test_shared_folder():
     with pytest.raises(RuntimeError):
         shared_root("yarn", None, None, "/w")
     assert source_name("s3a://bucket/day/") == "s3a://bucket/day"
+
+
+def test_streamed_lines_need_no_stored_star(spark, scratch):
+    deliver(spark, data_dir("sf0.001"), scratch)
+    assert_same(streaming_jobs.streaming_fact_ingest(spark, scratch), reference_sql("build_fact_orders"), data_dir("sf0.001"))
+    assert not warehouse.store_for(spark, scratch).exists("fact_orders")
